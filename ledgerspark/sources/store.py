@@ -76,7 +76,8 @@ def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    # Partition columns come back last; restore the declared column order.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def open_ledger(spark: SparkSession, root: str, register_views: bool = True) -> Ledger:

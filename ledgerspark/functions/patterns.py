@@ -14,9 +14,10 @@ WHITE_SPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 #: A run of white space, Unicode-aware, including the 0x1C-0x1F separators.
 SPACE_RUN = "(?U)[\\s\\x1c-\\x1f]+"
 
-#: A line that starts with a DD/MM/YYYY date followed by white space; group 1
-#: is the date text and group 2 the rest of the line.
-DATED_LINE = "^([0-9]{2}/[0-9]{2}/[0-9]{4})(?U)[\\s\\x1c-\\x1f]+(.*)$"
+#: A line that starts with a DD/MM/YYYY date followed by white space. The
+#: date is the first ten characters and the rest follows the white space.
+DATED_LINE = "^[0-9]{2}/[0-9]{2}/[0-9]{4}(?U)[\\s\\x1c-\\x1f]"
+DATE_TEXT_LENGTH = 10
 
 #: A pt-BR money token: optional minus, 1-3 digits, mandatory '.ddd' thousands
 #: groups, a comma and exactly two decimals, touching no other digit.

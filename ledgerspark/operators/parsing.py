@@ -10,7 +10,7 @@ rejects output instead of failing the batch.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.patterns import DATED_LINE, LINE_BREAK, SNAPSHOT_DESCRIPTION, SNAPSHOT_PHRASE
+from ledgerspark.functions.patterns import DATE_TEXT_LENGTH, DATED_LINE, LINE_BREAK, SNAPSHOT_DESCRIPTION, SNAPSHOT_PHRASE
 from ledgerspark.functions.text import (
     classify_category_columns,
     clean_description,
@@ -23,6 +23,7 @@ from ledgerspark.functions.text import (
     transaction_fingerprint,
 )
 from ledgerspark.schemas import MONEY
+from ledgerspark.session import spread_small_input
 
 PAGE_KEY = ["account_id", "batch_seq", "source_file", "page_no"]
 LINE_KEY = PAGE_KEY + ["line_no"]
@@ -38,7 +39,7 @@ def explode_lines(pages: DataFrame) -> DataFrame:
     Lines are numbered from 1 within the page counting blank ones; white space
     is removed at both ends only. Copies of a page are not collapsed here.
     """
-    split = pages.select(
+    split = spread_small_input(pages).select(
         *PAGE_KEY, F.posexplode(F.split(F.col("text"), LINE_BREAK)).alias("pos", "raw")
     )
     return split.select(
@@ -50,14 +51,11 @@ def explode_lines(pages: DataFrame) -> DataFrame:
 
 def dated_lines(lines: DataFrame) -> DataFrame:
     """Lines that start with ``DD/MM/YYYY`` and white space, split into date text and rest."""
-    return (
-        lines.filter(F.col("line").rlike(DATED_LINE))
-        .select(
-            *LINE_KEY,
-            F.regexp_extract("line", DATED_LINE, 1).alias("date_text"),
-            strip_space(F.regexp_extract("line", DATED_LINE, 2)).alias("rest"),
-            "line",
-        )
+    return lines.filter(F.col("line").rlike(DATED_LINE)).select(
+        *LINE_KEY,
+        F.substring("line", 1, DATE_TEXT_LENGTH).alias("date_text"),
+        strip_space(F.substring("line", DATE_TEXT_LENGTH + 1, 1 << 30)).alias("rest"),
+        "line",
     )
 
 
@@ -104,7 +102,7 @@ def enrich_entries(raw: DataFrame) -> DataFrame:
     category, detail = classify_category_columns("description_norm")
     return (
         raw.withColumn("amount", F.coalesce(F.col("amount"), F.lit(0).cast(MONEY)))
-        .withColumn("description_norm", normalize_text("description"))
+        .withColumn("description_norm", normalize_text("description", spaces_collapsed=True))
         .withColumns(
             {
                 "direction": direction_of("amount"),

@@ -53,3 +53,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(df):
+    """Give every core work when a scan yields fewer partitions than cores.
+
+    A small table stored as one Parquet row group scans as one partition,
+    and the whole parse would then run on one core. Below the cluster's
+    default parallelism the rows are spread round-robin; a large input
+    already has many more partitions than cores and is left as read, with
+    no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -272,3 +272,67 @@ def snapshot_conflicts(tx: DataFrame, daily_balances: DataFrame) -> DataFrame:
         F.greatest("ledger_balance", latest).alias("shown_balance"),
         "readings",
     )
+
+
+def balance_reconciliation(tx: DataFrame, daily_balances: DataFrame) -> DataFrame:
+    """Reported balances checked against the movements between them.
+
+    For each reported day after an account's first, the expected balance is
+    the previous reported balance plus the net of all ledger amounts on the
+    days after it up to and including this day. A nonzero ``difference``
+    points at a misread or missing line (for example a running balance read
+    as an amount, or a statement that never arrived).
+
+    Each movement day is assigned to the next reported day with a window over
+    the account's days (bounded by the calendar), so no range join is needed.
+    """
+    bbd = balance_by_day(daily_balances, tx)
+    net = tx.groupBy("account_id", "day").agg(F.sum("amount").alias("net"))
+    marks = bbd.select("account_id", "day", F.lit(None).cast("decimal(28,2)").alias("net"), F.lit(1).alias("is_report"))
+    flows = net.select("account_id", "day", "net", F.lit(0).alias("is_report"))
+    ahead = (
+        Window.partitionBy("account_id")
+        .orderBy("day", "is_report")
+        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    )
+    bucketed = flows.unionByName(marks).withColumn(
+        "report_day", F.first(F.when(F.col("is_report") == 1, F.col("day")), ignorenulls=True).over(ahead)
+    )
+    movements = (
+        bucketed.filter((F.col("is_report") == 0) & F.col("report_day").isNotNull())
+        .groupBy("account_id", F.col("report_day").alias("day"))
+        .agg(F.sum("net").alias("movements"))
+    )
+    w = Window.partitionBy("account_id").orderBy("day")
+    series = bbd.select(
+        "account_id",
+        "day",
+        F.lag("day").over(w).alias("previous_day"),
+        F.lag("balance").over(w).alias("previous_balance"),
+        F.col("balance").alias("reported_balance"),
+    ).filter(F.col("previous_day").isNotNull())
+    out = series.join(movements, ["account_id", "day"], "left").withColumn(
+        "movements", F.coalesce("movements", F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)")
+    )
+    expected = (F.col("previous_balance") + F.col("movements")).cast("decimal(29,2)")
+    return out.select(
+        "account_id",
+        "day",
+        "previous_day",
+        "previous_balance",
+        "movements",
+        expected.alias("expected_balance"),
+        "reported_balance",
+        (F.col("reported_balance") - expected).cast("decimal(30,2)").alias("difference"),
+    )
+
+
+def missing_statement_months(tx: DataFrame) -> DataFrame:
+    """Months between an account's first and last ledger month with no
+    ledger row at all: statements that may never have been imported."""
+    months = tx.select("account_id", F.trunc("day", "month").alias("month"))
+    span = months.groupBy("account_id").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    calendar = span.select(
+        "account_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    return calendar.join(months.distinct(), ["account_id", "month"], "left_anti")

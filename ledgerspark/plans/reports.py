@@ -211,3 +211,13 @@ def approx_distinct_descriptions(spark: SparkSession, root: str) -> DataFrame:
 def approx_debit_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of money out per account and month."""
     return stats.approx_debit_quantiles(_tx(spark, root))
+
+
+def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reported balances against the previous balance plus movements."""
+    return cashflow.balance_reconciliation(_tx(spark, root), _db(spark, root))
+
+
+def missing_statement_months(spark: SparkSession, root: str) -> DataFrame:
+    """Months inside an account's span with no ledger rows."""
+    return cashflow.missing_statement_months(_tx(spark, root))

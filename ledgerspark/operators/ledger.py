@@ -72,34 +72,41 @@ def merge_transactions(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return stored.select(*TRANSACTION_COLUMNS).unionByName(new_transactions(stored, entries))
 
 
-def number_transactions(tx: DataFrame) -> DataFrame:
-    """``txn_no``: position of each row among its account's rows in arrival order.
-
-    No task orders a whole account: rows are counted per page, a running
-    total over each account's batches gives the batch offsets, a running total
-    over each batch's pages gives the page offsets, and rows are numbered
-    within their page. Each window sees batches, pages or lines of one page,
-    all far fewer than an account's rows.
+def arrival_position(rows: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Add ``name``: each row's position from 1 within ``group`` in arrival
+    order (batch, file byte-wise, page, line).
+
+    No task orders a whole group: rows are counted per page, a running total
+    over each group's batches gives batch offsets, a running total over each
+    batch's pages gives page offsets, and rows are numbered within their
+    page. Each window sees batches, pages or the lines of one page, all far
+    fewer than a large account's rows.
     """
-    page = ["account_id", "batch_seq", "source_file", "page_no"]
-    per_page = tx.groupBy(*page).agg(F.count(F.lit(1)).alias("n"))
-    per_batch = per_page.groupBy("account_id", "batch_seq").agg(F.sum("n").alias("nb"))
-    w_batches = Window.partitionBy("account_id").orderBy("batch_seq")
-    batch_offsets = per_batch.select(
-        "account_id", "batch_seq", (F.sum("nb").over(w_batches) - F.col("nb")).alias("batch_offset")
-    )
-    w_pages = Window.partitionBy("account_id", "batch_seq").orderBy("source_file", "page_no")
-    page_offsets = per_page.select(*page, (F.sum("n").over(w_pages) - F.col("n")).alias("page_offset"))
-    offsets = page_offsets.join(batch_offsets, ["account_id", "batch_seq"])
+    batch = group + ["batch_seq"]
+    page = batch + ["source_file", "page_no"]
+    per_page = rows.groupBy(*page).agg(F.count(F.lit(1)).alias("_n"))
+    per_batch = per_page.groupBy(*batch).agg(F.sum("_n").alias("_nb"))
+    w_batches = Window.partitionBy(*group).orderBy("batch_seq")
+    batch_offsets = per_batch.select(*batch, (F.sum("_nb").over(w_batches) - F.col("_nb")).alias("_bo"))
+    w_pages = Window.partitionBy(*batch).orderBy("source_file", "page_no")
+    page_offsets = per_page.select(*page, (F.sum("_n").over(w_pages) - F.col("_n")).alias("_po"))
+    offsets = page_offsets.join(batch_offsets, batch)
     w_rows = Window.partitionBy(*page).orderBy("line_no")
-    within = tx.select(*page, "fingerprint", F.row_number().over(w_rows).alias("k"))
-    return within.join(offsets, page).select(
-        "account_id",
-        "fingerprint",
-        (F.col("batch_offset") + F.col("page_offset") + F.col("k")).cast("long").alias("txn_no"),
+    return (
+        rows.withColumn("_k", F.row_number().over(w_rows))
+        .join(offsets, page)
+        .withColumn(name, (F.col("_bo") + F.col("_po") + F.col("_k")).cast("long"))
+        .drop("_bo", "_po", "_k")
     )
 
 
+def number_transactions(tx: DataFrame) -> DataFrame:
+    """``txn_no``: position of each row among its account's rows in arrival
+    order, standing in for an insertion sequence (see ``arrival_position``)."""
+    keyed = tx.select("account_id", "batch_seq", "source_file", "page_no", "line_no", "fingerprint")
+    return arrival_position(keyed, ["account_id"], "txn_no").select("account_id", "fingerprint", "txn_no")
+
+
 # Investment balances, entered by hand as change rows -----------------------
 
 INVESTMENT_KEY = ["account_id", "product", "day"]

@@ -107,7 +107,9 @@ def _write_transactions(df: DataFrame, root: str) -> None:
     (
         df.select(*TRANSACTION_COLUMNS)
         .hint("rebalance", "month", "batch_seq")
-        .sortWithinPartitions("account_id", "day")
+        # Lead with the partition columns so the writer keeps this order and
+        # rows cluster by account and day inside each file.
+        .sortWithinPartitions("month", "batch_seq", "account_id", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month", "batch_seq")
@@ -118,7 +120,7 @@ def _write_transactions(df: DataFrame, root: str) -> None:
 def _write_by_batch(df: DataFrame, root: str, name: str, sort_cols) -> None:
     (
         df.hint("rebalance", "batch_seq")
-        .sortWithinPartitions(*sort_cols)
+        .sortWithinPartitions("batch_seq", *sort_cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_seq")

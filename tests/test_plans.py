@@ -1,6 +1,7 @@
 """Plan checks over every job: no Python evaluation (outside PDF decoding),
-no nested-loop or cartesian join, no window over the whole table, and date
-filters of the cash-flow reports reach the Parquet scan."""
+no nested-loop or cartesian join, nothing funnelled into a single task (such
+as a window over the whole table), and date filters of the cash-flow reports
+reach the Parquet scan."""
 
 import os
 
@@ -27,16 +28,22 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _unpartitioned_windows(plan):
-    return [line for line in plan.splitlines() if "Window [" in line and "], [], [" in line]
+def _single_task_funnels(plan):
+    """Exchanges that move all rows into one task (a global window, sort-free
+    limit or aggregate without keys)."""
+    return [line for line in plan.splitlines() if "Exchange SinglePartition" in line]
 
 
-def test_the_window_check_catches_a_global_window(spark):
+#: Jobs whose row cap is the feature; their final limit runs in one task.
+CAPPED = {"preview_table", "run_select"}
+
+
+def test_the_funnel_check_catches_a_global_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     df = spark.range(10).withColumn("n", F.row_number().over(Window.orderBy("id")))
-    assert _unpartitioned_windows(_plan(df))
+    assert _single_task_funnels(_plan(df))
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -44,7 +51,8 @@ def test_plan_shape(spark, data_dir, name):
     plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.01")))
     for op in FORBIDDEN:
         assert op not in plan, f"{name} uses {op}"
-    assert not _unpartitioned_windows(plan), f"{name} has a window without partitioning"
+    if name not in CAPPED:
+        assert not _single_task_funnels(plan), f"{name} moves all rows into one task"
 
 
 @pytest.mark.parametrize("name", ["daily_flows", "monthly_flows", "daily_cashflow", "monthly_cashflow", "filter_months"])

@@ -33,6 +33,14 @@ def build_session(master: str | None = None, app_name: str = "ledgerspark", conf
     return builder.getOrCreate()
 
 
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder; set ``fallback`` only when none is
+    configured (for example in a local test run)."""
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        spark.sparkContext.setCheckpointDir(fallback)
+    return checkpoint_root(spark)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from ledgerspark.session import build_session
+from ledgerspark.session import build_session, ensure_checkpoint_dir
 
 
 @pytest.fixture(scope="session")
@@ -21,10 +21,10 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "8",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    ensure_checkpoint_dir(session, f"{scratch}/checkpoints")
     yield session
     session.stop()

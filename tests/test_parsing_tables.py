@@ -89,3 +89,41 @@ def test_parse_amount(spark, case):
         )
     actual = [tuple(r) for r in statements.parse_amount(spark, folder).collect()]
     assert_same_rows(actual, expected)
+
+
+def test_snapshot_and_movement_entries(spark, case):
+    folder, pages = case
+    raw = brute.entries(pages, raw=True)
+    snaps = [tuple(e[c] for c in KEY) + (e["day"], e["description"], brute.Decimal("0.00"), e["balance"])
+             for e in raw if e["kind"] == "snapshot"]
+    moves = [tuple(e[c] for c in KEY) + (e["day"], e["description"], e["amount"], None)
+             for e in raw if e["kind"] == "movement"]
+    assert_same_rows([tuple(r) for r in statements.snapshot_entries(spark, folder).collect()], snaps)
+    assert_same_rows([tuple(r) for r in statements.movement_entries(spark, folder).collect()], moves)
+
+
+def test_token_and_clean_description(spark, case):
+    folder, pages = case
+    tokens, cleaned = [], []
+    for p, i, line, d, rest in brute.dated(pages):
+        key = (p["account_id"], p["batch_seq"], p["source_file"], p["page_no"], i)
+        found = brute.MONEY.findall(rest)
+        tokens.append(key + (found[-1] if found else None,))
+        cleaned.append(key + (brute.re.sub(r"\s+", " ", brute.MONEY.sub("", rest)).strip(),))
+    assert_same_rows([tuple(r) for r in statements.last_money_token(spark, folder).collect()], tokens)
+    assert_same_rows([tuple(r) for r in statements.clean_description(spark, folder).collect()], cleaned)
+
+
+def test_entry_projections(spark, case):
+    folder, pages = case
+    entries = brute.entries(pages)
+    for job, cols in [
+        (statements.classify_direction, ["amount", "direction"]),
+        (statements.classify_category, ["description_norm", "category", "category_detail"]),
+        (statements.normalize_text, ["description", "description_norm"]),
+        (statements.transaction_fingerprint, ["day", "description_norm", "amount", "fingerprint"]),
+    ]:
+        expected = [tuple(e[c] for c in KEY + cols) for e in entries]
+        df = job(spark, folder)
+        assert df.columns == KEY + cols
+        assert_same_rows([tuple(r) for r in df.collect()], expected)

@@ -10,6 +10,11 @@ Layout (each ``<name>.parquet`` is a directory of Parquet files):
 * ``investment_changes``    hand-entered balance change rows.
 * ``investment_balances``   resolved current investment balances.
 
+A store may be layered over a read-only *base*: a table folder with the
+same table names (for example an export of earlier batches). Reads return the
+base rows plus the store's own; writes touch only the store, so a large
+existing ledger is never copied.
+
 Parquet has no row-level update, so the two balance tables keep change rows
 and are resolved on read. An ingest writes only the ``batch_seq`` partitions
 of its own batches with dynamic partition overwrite, and deduplicates only
@@ -70,17 +75,28 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def read_store_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored table with its declared schema; an absent table is empty but typed."""
+def _read_one(spark: SparkSession, root: str, name: str):
     schema = STORE_SCHEMAS[name]
     path = table_path(root, name)
     if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
+        return None
     # Partition columns come back last; restore the declared column order.
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def open_ledger(spark: SparkSession, root: str, register_views: bool = True) -> Ledger:
+def read_store_table(spark: SparkSession, root: str, name: str, base: str | None = None) -> DataFrame:
+    """A stored table with its declared schema, over the base when given; an
+    absent table is empty but typed."""
+    parts = [df for df in (_read_one(spark, root, name), base and _read_one(spark, base, name)) if df is not None]
+    if not parts:
+        return spark.createDataFrame([], STORE_SCHEMAS[name])
+    out = parts[0]
+    for df in parts[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def open_ledger(spark: SparkSession, root: str, register_views: bool = True, base: str | None = None) -> Ledger:
     """Open the stored ledger and, optionally, register its SQL views.
 
     Views: ``transactions``, ``daily_balance_changes`` (stored snapshot rows),
@@ -88,10 +104,10 @@ def open_ledger(spark: SparkSession, root: str, register_views: bool = True) ->
     ``investment_balances`` (resolved), ``balance_by_day`` and
     ``investment_totals``. A missing ledger opens empty with the same types.
     """
-    tx = read_store_table(spark, root, TRANSACTIONS_TABLE).select(*TRANSACTION_COLUMNS)
-    db = read_store_table(spark, root, BALANCES_TABLE).select(*BALANCE_COLUMNS)
-    changes = read_store_table(spark, root, CHANGES_TABLE)
-    rejects = read_store_table(spark, root, REJECTS_TABLE)
+    tx = read_store_table(spark, root, TRANSACTIONS_TABLE, base).select(*TRANSACTION_COLUMNS)
+    db = read_store_table(spark, root, BALANCES_TABLE, base).select(*BALANCE_COLUMNS)
+    changes = read_store_table(spark, root, CHANGES_TABLE, base)
+    rejects = read_store_table(spark, root, REJECTS_TABLE, base)
     if register_views:
         tx.createOrReplaceTempView("transactions")
         db.createOrReplaceTempView("daily_balance_changes")
@@ -157,7 +173,7 @@ def _batch_span(entries: DataFrame, pages: DataFrame):
     return lo, months
 
 
-def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame) -> dict:
+def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: str | None = None) -> dict:
     """Merge whole batches of statement pages into the stored ledger.
 
     Pages are parsed once (kept for the three sinks). Unseen fingerprints are
@@ -171,7 +187,7 @@ def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame) -> dict
         first_batch, months = _batch_span(entries, pages)
         if first_batch is None:
             return {"first_batch": None, "months": 0}
-        stored = read_store_table(spark, root, TRANSACTIONS_TABLE).filter(
+        stored = read_store_table(spark, root, TRANSACTIONS_TABLE, base).filter(
             (F.col("batch_seq") < F.lit(first_batch)) & F.col("month").isin(months)
         )
         appended = new_transactions(stored, entries)

@@ -53,11 +53,11 @@ def write_flow_partials(tx: DataFrame, root: str) -> None:
         )
 
 
-def _ingest_micro_batch(root: str):
+def _ingest_micro_batch(root: str, base: str | None):
     def run(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         pages = batch.select(*STATEMENT_PAGES.fieldNames())
-        span = store.ingest_into_ledger(spark, root, pages)
+        span = store.ingest_into_ledger(spark, root, pages, base=base)
         if span["first_batch"] is None:
             return
         tx = store.read_store_table(spark, root, store.TRANSACTIONS_TABLE)
@@ -73,25 +73,27 @@ def start_statement_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    base: str | None = None,
 ):
     """Start the stream from the ``landing`` folder of statement-page Parquet
-    files into the ledger at ``root``; returns the ``StreamingQuery``.
+    files into the ledger at ``root`` (over ``base`` when given); returns the
+    ``StreamingQuery``.
 
     The ledger at ``root`` should already hold the flow partials of any
-    seeded rows (see ``seed_flow_partials``).
+    earlier rows (see ``seed_flow_partials``).
     """
     reader = spark.readStream.schema(STATEMENT_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     pages = reader.parquet(landing)
-    writer = pages.writeStream.foreachBatch(_ingest_micro_batch(root)).option("checkpointLocation", checkpoint)
+    writer = pages.writeStream.foreachBatch(_ingest_micro_batch(root, base)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def seed_flow_partials(spark: SparkSession, root: str) -> None:
-    """Partial sums of the rows already stored (for a seeded ledger)."""
-    write_flow_partials(store.read_store_table(spark, root, store.TRANSACTIONS_TABLE), root)
+def seed_flow_partials(spark: SparkSession, root: str, base: str | None = None) -> None:
+    """Partial sums of the rows already stored (in the store or its base)."""
+    write_flow_partials(store.read_store_table(spark, root, store.TRANSACTIONS_TABLE, base), root)
 
 
 def _read_partials(spark, root, name, period_type):
@@ -110,7 +112,7 @@ def daily_flows_from_partials(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def monthly_cashflow_from_store(spark: SparkSession, root: str) -> DataFrame:
+def monthly_cashflow_from_store(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Monthly cash flow over the whole ledger: summed partials joined to the
     opening balances resolved from the stored snapshots, so a late snapshot
     updates the next month's opening balance."""
@@ -118,7 +120,7 @@ def monthly_cashflow_from_store(spark: SparkSession, root: str) -> DataFrame:
     flows = parts.groupBy("account_id", "month").agg(
         F.sum("debits").cast("decimal(28,2)").alias("debits"), F.sum("credits").cast("decimal(28,2)").alias("credits")
     )
-    ledger = store.open_ledger(spark, root, register_views=False)
+    ledger = store.open_ledger(spark, root, register_views=False, base=base)
     opening = month_opening_balance(balance_by_day(ledger.daily_balances, ledger.transactions))
     return flows.join(opening, ["account_id", "month"], "left").select(
         "account_id", "month", "debits", "credits", "opening_balance"

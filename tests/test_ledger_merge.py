@@ -168,3 +168,20 @@ def test_rejects_are_written_with_the_batch(spark, data_dir):
     store.ingest_into_ledger(spark, root, pages)
     written = store.read_store_table(spark, root, store.REJECTS_TABLE)
     assert sorted(written.collect()) == sorted(parsing.statement_rejects(pages).collect())
+
+
+def test_store_over_a_base_equals_a_seeded_copy(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    pages = read_table(spark, folder, "statement_pages")
+    copied = ledger_jobs.seeded_store(spark, folder, "copied")
+    store.ingest_into_ledger(spark, copied, pages)
+    layered = scratch_path(spark, "layered")
+    store.ingest_into_ledger(spark, layered, pages, base=folder)
+    a, b = store.open_ledger(spark, copied, False), store.open_ledger(spark, layered, False, base=folder)
+    assert sorted(a.transactions.collect()) == sorted(b.transactions.collect())
+    assert sorted(a.daily_balances.collect()) == sorted(b.daily_balances.collect())
+    # Only the new batches were written to the layered store.
+    own = store.read_store_table(spark, layered, store.TRANSACTIONS_TABLE)
+    assert own.agg({"batch_seq": "min"}).first()[0] > read_table(spark, folder, "ledger_transactions").agg(
+        {"batch_seq": "max"}
+    ).first()[0]

@@ -83,7 +83,12 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
 def raw_entries(lines: DataFrame) -> DataFrame:
     """Snapshots and movements with amounts as parsed: a snapshot's amount is
     NULL here and a movement's balance is NULL. One row per entry line."""
-    p = parsed_lines(lines).filter(F.col("day").isNotNull())
+    return raw_entries_from_parsed(parsed_lines(lines))
+
+
+def raw_entries_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``raw_entries`` of lines already run through ``parsed_lines``."""
+    p = parsed.filter(F.col("day").isNotNull())
     p = p.filter((F.col("kind") == SNAPSHOT) | F.col("token").isNotNull())
     value = parse_money("token")
     is_snap = F.col("kind") == SNAPSHOT
@@ -138,7 +143,18 @@ def parse_entries(pages: DataFrame) -> DataFrame:
     This is the shuffle-free form that the ledger merges use: they group by
     fingerprint or day, where copies of a page collapse on their own.
     """
-    return enrich_entries(raw_entries(explode_lines(pages))).select(*ENTRY_COLUMNS, "kind")
+    return entries_from_parsed(parsed_lines(explode_lines(pages)))
+
+
+def entries_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``parse_entries`` of lines already run through ``parsed_lines``, so one
+    parse can feed the entries and the rejects."""
+    return enrich_entries(raw_entries_from_parsed(parsed)).select(*ENTRY_COLUMNS, "kind")
+
+
+def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
+    """``statement_rejects`` of lines already run through ``parsed_lines``."""
+    return dedupe_lines(parsed.filter(F.col("day").isNull()).select(*LINE_KEY, "line"))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -168,8 +184,7 @@ def ingest_statements(pages: DataFrame, keep_kind: bool = False) -> DataFrame:
 
 def statement_rejects(pages: DataFrame) -> DataFrame:
     """Dated lines whose leading date is valid neither day-first nor month-first."""
-    rejected = parsed_lines(explode_lines(pages)).filter(F.col("day").isNull())
-    return dedupe_lines(rejected.select(*LINE_KEY, "line"))
+    return rejects_from_parsed(parsed_lines(explode_lines(pages)))
 
 
 def snapshot_entries(pages: DataFrame) -> DataFrame:

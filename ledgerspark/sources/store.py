@@ -41,7 +41,14 @@ from ledgerspark.operators.ledger import (
     resolve_investment_balances,
     snapshot_change_rows,
 )
-from ledgerspark.operators.parsing import LINE_KEY, dedupe_lines, parse_entries, statement_rejects
+from ledgerspark.operators.parsing import (
+    LINE_KEY,
+    dedupe_lines,
+    entries_from_parsed,
+    explode_lines,
+    parsed_lines,
+    rejects_from_parsed,
+)
 from ledgerspark.schemas import (
     DAILY_BALANCES,
     INVESTMENT_BALANCES,
@@ -161,43 +168,46 @@ def seed_ledger(
         append_investment_changes(spark, root, investment_changes)
 
 
-def _batch_span(entries: DataFrame, pages: DataFrame):
-    """Smallest batch of the ingest and the months its entries touch.
+def _batch_span(parsed: DataFrame):
+    """Smallest batch of the ingest and the months its dated lines touch, in
+    one pass over the parsed lines.
 
     Months are bounded by the calendar, so collecting them is small at any
     scale; they prune the stored ledger to the partitions a new fingerprint
     can collide with (a fingerprint fixes its day, hence its month).
     """
-    lo = pages.agg(F.min("batch_seq")).first()[0]
-    months = [r[0] for r in entries.select(F.trunc("day", "month")).distinct().collect()]
-    return lo, months
+    row = parsed.agg(
+        F.min("batch_seq").alias("lo"),
+        F.collect_set(F.trunc("day", "month")).alias("months"),
+    ).first()
+    return row["lo"], row["months"]
 
 
 def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: str | None = None) -> dict:
     """Merge whole batches of statement pages into the stored ledger.
 
-    Pages are parsed once (kept for the three sinks). Unseen fingerprints are
-    appended, first arrival wins; every non-NULL snapshot balance is appended
-    as a change row with its arrival; lines with impossible dates go to the
-    rejects table instead of failing the batch. Returns the first batch
-    ingested and the number of months touched.
+    Pages are parsed once (the dated lines are kept for the three sinks).
+    Unseen fingerprints are appended, first arrival wins; every non-NULL
+    snapshot balance is appended as a change row with its arrival; lines
+    with impossible dates go to the rejects table instead of failing the
+    batch. Returns the first batch ingested and the number of months touched.
     """
-    entries = parse_entries(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_lines(explode_lines(pages)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first_batch, months = _batch_span(entries, pages)
+        first_batch, months = _batch_span(parsed)
         if first_batch is None:
             return {"first_batch": None, "months": 0}
+        entries = entries_from_parsed(parsed)
         stored = read_store_table(spark, root, TRANSACTIONS_TABLE, base).filter(
             (F.col("batch_seq") < F.lit(first_batch)) & F.col("month").isin(months)
         )
-        appended = new_transactions(stored, entries)
-        _write_transactions(appended, root)
+        _write_transactions(new_transactions(stored, entries), root)
         snapshots = dedupe_lines(snapshot_change_rows(entries))
         _write_by_batch(snapshots.select(*BALANCE_COLUMNS), root, BALANCES_TABLE, ["account_id", "day"])
-        _write_by_batch(statement_rejects(pages), root, REJECTS_TABLE, LINE_KEY)
+        _write_by_batch(rejects_from_parsed(parsed), root, REJECTS_TABLE, LINE_KEY)
         return {"first_batch": first_batch, "months": len(months)}
     finally:
-        entries.unpersist()
+        parsed.unpersist()
 
 
 def append_investment_changes(spark: SparkSession, root: str, changes: DataFrame) -> None:

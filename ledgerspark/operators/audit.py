@@ -96,7 +96,17 @@ def duplicate_collapse_audit(pages: DataFrame, stored: DataFrame) -> DataFrame:
     therefore understate spending. Shows the kept row's arrival."""
     cols = ["account_id", "fingerprint", "batch_seq", "source_file", "page_no", "line_no", "day", "description_norm", "amount"]
     new = dedupe_lines(parse_entries(pages)).select(*cols, F.lit(1).alias("prio"))
-    old = stored.select(*cols, F.lit(0).alias("prio"))
+    # Stored rows are unique per fingerprint, so a stored row joins a group of
+    # two or more only when a new entry shares its fingerprint: keep just
+    # those before the shuffle. The month follows from the fingerprint's day
+    # and lets a month-partitioned ledger skip whole partitions.
+    new_keys = new.select("account_id", "fingerprint", F.trunc("day", "month").alias("month")).distinct()
+    if "month" not in stored.columns:
+        stored = stored.withColumn("month", F.trunc("day", "month"))
+    old = (
+        stored.join(new_keys, ["account_id", "fingerprint", "month"], "left_semi")
+        .select(*cols, F.lit(0).alias("prio"))
+    )
     kept = F.min(F.struct("prio", "batch_seq", "source_file", "page_no", "line_no")).alias("kept")
     grouped = (
         new.unionByName(old)

@@ -2,10 +2,10 @@
 
 import unicodedata
 
-#: Line breaks: CR LF, then any single character that ends a line in
-#: statement text (LF, VT, FF, CR, the file/group/record separators
-#: 0x1C-0x1E, NEL, and the Unicode line and paragraph separators).
-LINE_BREAK = "\\r\\n|[\\n\\x0b\\x0c\\r\\x1c\\x1d\\x1e\\x85\\u2028\\u2029]"
+#: Line breaks: Java's linebreak matcher (CR LF as one break, or a single LF,
+#: VT, FF, CR, NEL, or Unicode line or paragraph separator), plus the
+#: file/group/record separators 0x1C-0x1E.
+LINE_BREAK = "\\R|[\\x1c-\\x1e]"
 
 #: Every Unicode white space character (the set that ``str.isspace`` accepts),
 #: used for trimming both ends of a line.
@@ -48,20 +48,28 @@ def _latin_fold_map():
 
     A character folds when its canonical decomposition starts with an ASCII
     letter (``ç`` -> ``c``, ``Ã`` -> ``A``); the ordinal indicators ``ª`` and
-    ``º`` fold to ``a`` and ``o``.
+    ``º`` fold to ``a`` and ``o``. A character whose upper case folds (such
+    as ``ẛ``, whose upper case is ``Ṡ``) maps to that base letter too, so
+    folding once before upper-casing already gives a fixed point.
     """
-    src, dst = [], []
-    ranges = [(0x00C0, 0x0250), (0x1E00, 0x1F00)]
-    for lo, hi in ranges:
+
+    def base_of(ch):
+        base = unicodedata.normalize("NFD", ch)[0]
+        return base if base != ch and base.isascii() and base.isalpha() else None
+
+    fold = {}
+    for lo, hi in [(0x00C0, 0x0250), (0x1E00, 0x1F00)]:
         for code in range(lo, hi):
-            ch = chr(code)
-            base = unicodedata.normalize("NFD", ch)[0]
-            if base != ch and base.isascii() and base.isalpha():
-                src.append(ch)
-                dst.append(base)
-    src += ["ª", "º"]
-    dst += ["a", "o"]
-    return "".join(src), "".join(dst)
+            base = base_of(chr(code))
+            if base:
+                fold[chr(code)] = base
+    fold["ª"], fold["º"] = "a", "o"
+    for code in range(0x3000):
+        ch = chr(code)
+        up = ch.upper()
+        if ch not in fold and len(up) == 1 and up in fold:
+            fold[ch] = fold[up]
+    return "".join(fold), "".join(fold.values())
 
 
 LATIN_FOLD_FROM, LATIN_FOLD_TO = _latin_fold_map()

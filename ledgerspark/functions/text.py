@@ -58,13 +58,14 @@ def normalize_text(c, spaces_collapsed: bool = False) -> Column:
     """ASCII-folded, upper-cased text with single spaces; NULL becomes ''.
 
     Accented Latin letters fold to their base letter and the ordinal
-    indicators to ``A`` and ``O``; other characters pass through. Folding runs
-    again after upper-casing so that the result is a fixed point. Pass
+    indicators to ``A`` and ``O``; other characters pass through. The fold map
+    also covers letters whose upper case would fold, so the result is a
+    fixed point of normalization. Pass
     ``spaces_collapsed=True`` for text whose white space is already single
     ASCII spaces with no ends (folding and upper-casing create none).
     """
     folded = F.translate(F.coalesce(_col(c), F.lit("")), LATIN_FOLD_FROM, LATIN_FOLD_TO)
-    upper = F.translate(F.upper(folded), LATIN_FOLD_FROM, LATIN_FOLD_TO)
+    upper = F.upper(folded)
     return upper if spaces_collapsed else collapse_space(upper)
 
 

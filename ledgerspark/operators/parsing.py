@@ -165,10 +165,14 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def dedupe_lines(df: DataFrame) -> DataFrame:
     """Collapse copies of a line that came from a page delivered twice.
 
-    Copies are identical, so keeping any one is exact. Deduplicating lines
-    rather than pages keeps page text (the largest column) out of the shuffle.
+    Pages equal in batch, file and page are copies, and everything derived
+    from a line is computed from the page alone, so copies of a line are
+    identical rows: ``distinct`` removes exactly them, as a hash aggregate
+    (deduplicating on the key alone would need a slower sort-based one).
+    Deduplicating lines rather than pages keeps page text, the largest
+    column, out of the shuffle.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def ingest_statements(pages: DataFrame, keep_kind: bool = False) -> DataFrame:

@@ -156,3 +156,31 @@ def replay_ingest_batches(pages: DataFrame, stored: DataFrame) -> DataFrame:
             (F.coalesce("stored_rows", F.lit(0)) + F.sum("appended").over(w)).cast("long").alias("ledger_rows"),
         )
     )
+
+
+def statement_coverage(pages: DataFrame) -> DataFrame:
+    """Per statement file: the days its entries cover and how many of those
+    days other files of the same account also cover.
+
+    A partial extract inside a full statement shows all its days shared; a
+    statement sent again under a new name shows the same span as an earlier
+    file. Days are counted per account and day first (bounded by the files
+    of one day), so no file is compared with every other file.
+    """
+    entries = dedupe_lines(parse_entries(pages))
+    file_days = entries.select(*FILE, "day").distinct()
+    per_day = file_days.groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("files_on_day"))
+    shared = file_days.join(per_day, ["account_id", "day"])
+    spans = entries.groupBy(*FILE).agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("entries"),
+    )
+    days = shared.groupBy(*FILE).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(F.col("files_on_day") > 1, F.lit(1))).alias("shared_days"),
+    )
+    return spans.join(days, FILE).select(
+        *FILE, "first_day", "last_day", "entries", "days", "shared_days",
+        (F.col("shared_days") == F.col("days")).alias("fully_shared"),
+    )

@@ -134,3 +134,8 @@ def duplicate_collapse_audit(spark: SparkSession, root: str) -> DataFrame:
 def replay_ingest_batches(spark: SparkSession, root: str) -> DataFrame:
     """Ledger growth when new batches are imported one at a time in order."""
     return audit.replay_ingest_batches(_pages(spark, root), _stored_tx(spark, root))
+
+
+def statement_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per statement file: days covered and days also covered by other files."""
+    return audit.statement_coverage(_pages(spark, root))

@@ -185,3 +185,21 @@ def test_store_over_a_base_equals_a_seeded_copy(spark, data_dir):
     assert own.agg({"batch_seq": "min"}).first()[0] > read_table(spark, folder, "ledger_transactions").agg(
         {"batch_seq": "max"}
     ).first()[0]
+
+
+def test_statement_coverage(spark, case):
+    folder, pages, stored, entries = case
+    days = defaultdict(set)
+    n = Counter()
+    files_on = defaultdict(set)
+    for e in entries:
+        f = (e["account_id"], e["batch_seq"], e["source_file"])
+        days[f].add(e["day"])
+        n[f] += 1
+        files_on[(e["account_id"], e["day"])].add(f)
+    expected = []
+    for f, ds in days.items():
+        shared = sum(1 for d in ds if len(files_on[(f[0], d)]) > 1)
+        expected.append(f + (min(ds), max(ds), n[f], len(ds), shared, shared == len(ds)))
+    actual = statements.statement_coverage(spark, folder)
+    assert_same_rows([tuple(r) for r in actual.collect()], expected)

@@ -126,6 +126,19 @@ def open_ledger(spark: SparkSession, root: str, register_views: bool = True, bas
     return Ledger(tx, db, changes, rejects)
 
 
+def init_ledger(spark: SparkSession, root: str) -> list[str]:
+    """Create every absent table of a new ledger at ``root`` as an empty,
+    typed Parquet table; existing tables are left as they are. Returns the
+    names of the tables created."""
+    created = []
+    for name, schema in STORE_SCHEMAS.items():
+        path = table_path(root, name)
+        if not _exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+            created.append(name)
+    return created
+
+
 def _write_transactions(df: DataFrame, root: str) -> None:
     (
         df.select(*TRANSACTION_COLUMNS)

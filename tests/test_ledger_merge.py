@@ -203,3 +203,15 @@ def test_statement_coverage(spark, case):
         expected.append(f + (min(ds), max(ds), n[f], len(ds), shared, shared == len(ds)))
     actual = statements.statement_coverage(spark, folder)
     assert_same_rows([tuple(r) for r in actual.collect()], expected)
+
+
+def test_init_ledger_creates_empty_typed_tables(spark):
+    from ledgerspark.operators.explore import preview
+
+    root = scratch_path(spark, "new-ledger")
+    assert sorted(store.init_ledger(spark, root)) == sorted(store.STORE_SCHEMAS)
+    assert store.init_ledger(spark, root) == []
+    opened = store.open_ledger(spark, root)
+    assert opened.transactions.count() == 0
+    assert [f.name for f in opened.transactions.schema] == [f.name for f in store.TRANSACTIONS.fields]
+    assert preview(spark, "investment_totals").count() == 0

@@ -9,6 +9,8 @@ fingerprint shared by very many lines cannot skew a join.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.patterns import SNAPSHOT_DESCRIPTION
+from ledgerspark.functions.text import clean_description, normalize_text, parse_money, transaction_fingerprint
 from ledgerspark.operators.ledger import new_transactions
 from ledgerspark.operators.parsing import (
     SNAPSHOT,
@@ -17,48 +19,70 @@ from ledgerspark.operators.parsing import (
     parse_entries,
     parsed_lines,
 )
+from ledgerspark.schemas import MONEY
+from ledgerspark.session import checkpoint_root
 
 BATCH = ["account_id", "batch_seq"]
 FILE = ["account_id", "batch_seq", "source_file"]
 
 
-def _line_status(pages: DataFrame) -> DataFrame:
-    """Each dated line once, flagged as entry, snapshot entry or reject."""
-    p = dedupe_lines(parsed_lines(explode_lines(pages)))
+def line_facts(pages: DataFrame) -> DataFrame:
+    """Each dated line once, flagged as entry, snapshot entry or reject, with
+    the fingerprint of entries, written once to the shared checkpoint folder.
+
+    Both branches of an audit (counts per batch or file, and first arrivals
+    per fingerprint) read these narrow rows, so the pages are parsed once;
+    the checkpoint also cuts the lineage, so a lost executor re-reads the
+    facts instead of re-parsing pages.
+    """
+    p = parsed_lines(explode_lines(pages))
     valid = F.col("day").isNotNull()
     is_snap = F.col("kind") == SNAPSHOT
-    return p.select(
+    is_entry = valid & (is_snap | F.col("token").isNotNull())
+    amount = F.when(is_snap, F.lit(0).cast(MONEY)).otherwise(parse_money("token"))
+    description = F.when(is_snap, F.lit(SNAPSHOT_DESCRIPTION)).otherwise(clean_description("rest"))
+    norm = normalize_text(description, spaces_collapsed=True)
+    facts = p.select(
         *FILE,
-        (valid & (is_snap | F.col("token").isNotNull())).alias("is_entry"),
+        "page_no",
+        "line_no",
+        is_entry.alias("is_entry"),
         (valid & is_snap).alias("is_snapshot"),
         (~valid).alias("is_reject"),
+        F.when(is_entry, transaction_fingerprint("day", norm, amount)).alias("fingerprint"),
     )
+    checkpoint_root(pages.sparkSession)
+    return dedupe_lines(facts).checkpoint(eager=True)
 
 
 def _count_if(c):
     return F.count(F.when(F.col(c), F.lit(1)))
 
 
+def _fresh(facts: DataFrame, stored: DataFrame) -> DataFrame:
+    """Entries that are the first arrival of a fingerprint the ledger has not
+    stored: the rows an ingest appends."""
+    first = F.min(F.struct("batch_seq", "source_file", "page_no", "line_no")).alias("first")
+    firsts = facts.filter("is_entry").groupBy("account_id", "fingerprint").agg(first)
+    known = stored.select("account_id", "fingerprint")
+    return firsts.join(known, ["account_id", "fingerprint"], "left_anti").select(
+        "account_id", F.col("first.batch_seq").alias("batch_seq"), F.col("first.source_file").alias("source_file")
+    )
+
+
 def batch_ingest_stats(pages: DataFrame, stored: DataFrame) -> DataFrame:
     """Per account and arrival batch: pages read, entries parsed, rejected
     lines, snapshots, and transactions the ledger appends for that batch."""
     page_counts = (
         pages.select(*FILE, "page_no").distinct().groupBy(*BATCH).agg(F.count(F.lit(1)).alias("pages"))
     )
-    line_counts = (
-        _line_status(pages)
-        .groupBy(*BATCH)
-        .agg(
-            _count_if("is_entry").alias("entries"),
-            _count_if("is_reject").alias("rejects"),
-            _count_if("is_snapshot").alias("snapshots"),
-        )
-    )
-    appended = (
-        new_transactions(stored, parse_entries(pages))
-        .groupBy(*BATCH)
-        .agg(F.count(F.lit(1)).alias("new_transactions"))
+    facts = line_facts(pages)
+    line_counts = facts.groupBy(*BATCH).agg(
+        _count_if("is_entry").alias("entries"),
+        _count_if("is_reject").alias("rejects"),
+        _count_if("is_snapshot").alias("snapshots"),
     )
+    appended = _fresh(facts, stored).groupBy(*BATCH).agg(F.count(F.lit(1)).alias("new_transactions"))
     out = page_counts.join(line_counts, BATCH, "left").join(appended, BATCH, "left")
     return out.select(
         *BATCH,
@@ -72,12 +96,9 @@ def reimport_overlap(pages: DataFrame, stored: DataFrame) -> DataFrame:
     on an earlier-arriving line of this or another file), the fresh rest and
     the known share. Spots re-sent and overlapping statements."""
     files = pages.select(*FILE).distinct()
-    entries = (
-        _line_status(pages).filter("is_entry").groupBy(*FILE).agg(F.count(F.lit(1)).alias("entries"))
-    )
-    fresh = (
-        new_transactions(stored, parse_entries(pages)).groupBy(*FILE).agg(F.count(F.lit(1)).alias("fresh"))
-    )
+    facts = line_facts(pages)
+    entries = facts.filter("is_entry").groupBy(*FILE).agg(F.count(F.lit(1)).alias("entries"))
+    fresh = _fresh(facts, stored).groupBy(*FILE).agg(F.count(F.lit(1)).alias("fresh"))
     out = files.join(entries, FILE, "left").join(fresh, FILE, "left")
     n = F.coalesce("entries", F.lit(0)).cast("long")
     f = F.coalesce("fresh", F.lit(0)).cast("long")

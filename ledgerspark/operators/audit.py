@@ -116,7 +116,10 @@ def duplicate_collapse_audit(pages: DataFrame, stored: DataFrame) -> DataFrame:
     each once), which the ledger keeps as one transaction and which may
     therefore understate spending. Shows the kept row's arrival."""
     cols = ["account_id", "fingerprint", "batch_seq", "source_file", "page_no", "line_no", "day", "description_norm", "amount"]
-    new = dedupe_lines(parse_entries(pages)).select(*cols, F.lit(1).alias("prio"))
+    # The entries feed both the union and the key filter below; write them
+    # once so the pages are parsed once.
+    checkpoint_root(pages.sparkSession)
+    new = dedupe_lines(parse_entries(pages).select(*cols)).withColumn("prio", F.lit(1)).checkpoint(eager=True)
     # Stored rows are unique per fingerprint, so a stored row joins a group of
     # two or more only when a new entry shares its fingerprint: keep just
     # those before the shuffle. The month follows from the fingerprint's day

@@ -60,3 +60,25 @@ def test_date_filters_reach_the_scan(spark, data_dir, name):
     plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.01")))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "ledger_transactions" in line]
     assert scans and all("GreaterThanOrEqual(day" in s or "LessThanOrEqual(day" in s for s in scans), scans
+
+
+def test_arrival_merges_pre_aggregate_before_the_shuffle(spark, data_dir):
+    """A hot key (one account, many identical lines) must shrink map-side:
+    each merge plans a partial aggregate below its exchange."""
+    from ledgerspark.operators import ledger as ops
+    from ledgerspark.operators.parsing import parse_entries
+    from ledgerspark.sources.tables import read_table
+
+    folder = os.path.join(data_dir, "sf0.01")
+    pages = read_table(spark, folder, "statement_pages")
+    merges = {
+        "first_arrivals": ops.first_arrivals(parse_entries(pages)),
+        "latest_daily_balance": ops.latest_daily_balance(read_table(spark, folder, "ledger_daily_balances")),
+        "resolve_investment_balances": ops.resolve_investment_balances(
+            read_table(spark, folder, "investment_changes")
+        ),
+    }
+    for name, df in merges.items():
+        lines = _plan(df).splitlines()
+        exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert any("partial_" in line for line in lines[exchange + 1:]), name

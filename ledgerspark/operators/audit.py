@@ -208,3 +208,42 @@ def statement_coverage(pages: DataFrame) -> DataFrame:
         *FILE, "first_day", "last_day", "entries", "days", "shared_days",
         (F.col("shared_days") == F.col("days")).alias("fully_shared"),
     )
+
+
+def statement_lateness(pages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per account and arrival batch: how old its entries are against the
+    newest day the ledger already knew before the batch arrived.
+
+    ``known_last_day`` is the latest day among stored rows and entries of
+    earlier batches (a running maximum over the account's batches, one row
+    per batch); ``late_entries`` counts entries dated before it and
+    ``max_days_late`` is how far the oldest entry lies behind it (NULL when
+    nothing was known yet).
+    """
+    entries = dedupe_lines(parse_entries(pages))
+    per_batch = entries.groupBy(*BATCH).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    stored_last = stored.groupBy("account_id").agg(F.max("day").alias("stored_last_day"))
+    earlier = Window.partitionBy("account_id").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, -1)
+    known = per_batch.join(stored_last, "account_id", "left").withColumn(
+        "known_last_day", F.greatest(F.max("last_day").over(earlier), F.col("stored_last_day"))
+    )
+    late = (
+        entries.join(known.select(*BATCH, "known_last_day"), BATCH)
+        .groupBy(*BATCH)
+        .agg(F.count(F.when(F.col("day") < F.col("known_last_day"), F.lit(1))).alias("late_entries"))
+    )
+    return known.join(late, BATCH).select(
+        *BATCH,
+        "entries",
+        "first_day",
+        "last_day",
+        "known_last_day",
+        "late_entries",
+        F.when(
+            F.col("known_last_day").isNotNull(), F.greatest(F.datediff("known_last_day", "first_day"), F.lit(0))
+        ).alias("max_days_late"),
+    )

@@ -139,3 +139,8 @@ def replay_ingest_batches(spark: SparkSession, root: str) -> DataFrame:
 def statement_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per statement file: days covered and days also covered by other files."""
     return audit.statement_coverage(_pages(spark, root))
+
+
+def statement_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per account and batch: entries dated before the newest day already known."""
+    return audit.statement_lateness(_pages(spark, root), _stored_tx(spark, root))

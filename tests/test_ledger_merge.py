@@ -215,3 +215,23 @@ def test_init_ledger_creates_empty_typed_tables(spark):
     assert opened.transactions.count() == 0
     assert [f.name for f in opened.transactions.schema] == [f.name for f in store.TRANSACTIONS.fields]
     assert preview(spark, "investment_totals").count() == 0
+
+
+def test_statement_lateness(spark, case):
+    folder, pages, stored, entries = case
+    known = {}
+    for r in stored:
+        known[r["account_id"]] = max(known.get(r["account_id"], r["day"]), r["day"])
+    by_batch = defaultdict(list)
+    for e in entries:
+        by_batch[(e["account_id"], e["batch_seq"])].append(e["day"])
+    expected = []
+    for acct, b in sorted(by_batch):
+        days = by_batch[(acct, b)]
+        k = known.get(acct)
+        late = sum(1 for d in days if k is not None and d < k)
+        lag = max((k - min(days)).days, 0) if k is not None else None
+        expected.append((acct, b, len(days), min(days), max(days), k, late, lag))
+        known[acct] = max(k, max(days)) if k is not None else max(days)
+    actual = statements.statement_lateness(spark, folder)
+    assert_same_rows([tuple(r) for r in actual.collect()], expected)

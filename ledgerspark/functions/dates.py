@@ -29,9 +29,3 @@ def parse_iso_bound(text) -> Column:
     """
     t = F.col(text) if isinstance(text, str) else text
     return F.when(t.rlike(ISO_BOUND), F.try_to_date(t, "yyyy-M-d"))
-
-
-def parse_year_month(text) -> Column:
-    """First day of a typed ``YYYY-MM`` month, or NULL."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.when(t.rlike(YEAR_MONTH), F.try_to_date(F.concat(t, F.lit("-01")), "yyyy-MM-dd"))

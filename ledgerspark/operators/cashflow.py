@@ -160,8 +160,8 @@ def period_kpis(monthly: DataFrame) -> DataFrame:
     negated, net (credits - debits) and the mean of non-NULL opening balances
     as a double (NULL when all are NULL)."""
     agg = monthly.groupBy("account_id").agg(
-        F.sum("debits").alias("debits"),
-        F.sum("credits").alias("credits"),
+        F.sum("debits").cast("decimal(28,2)").alias("debits"),
+        F.sum("credits").cast("decimal(28,2)").alias("credits"),
         F.sum("opening_balance").alias("_open_sum"),
         F.count("opening_balance").alias("_open_n"),
     )
@@ -169,8 +169,8 @@ def period_kpis(monthly: DataFrame) -> DataFrame:
         "account_id",
         "debits",
         "credits",
-        (-F.col("credits")).alias("credits_negated"),
-        (F.col("credits") - F.col("debits")).alias("net"),
+        (-F.col("credits")).cast("decimal(28,2)").alias("credits_negated"),
+        (F.col("credits") - F.col("debits")).cast("decimal(29,2)").alias("net"),
         F.when(F.col("_open_n") > 0, F.col("_open_sum").cast("double") / F.col("_open_n")).alias(
             "avg_opening_balance"
         ),
@@ -290,13 +290,14 @@ def balance_reconciliation(tx: DataFrame, daily_balances: DataFrame) -> DataFram
     net = tx.groupBy("account_id", "day").agg(F.sum("amount").alias("net"))
     marks = bbd.select("account_id", "day", F.lit(None).cast("decimal(28,2)").alias("net"), F.lit(1).alias("is_report"))
     flows = net.select("account_id", "day", "net", F.lit(0).alias("is_report"))
-    ahead = (
+    # Newest first, so that the next report is the last one passed: a running window.
+    passed = (
         Window.partitionBy("account_id")
-        .orderBy("day", "is_report")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.desc("day"), F.desc("is_report"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     bucketed = flows.unionByName(marks).withColumn(
-        "report_day", F.first(F.when(F.col("is_report") == 1, F.col("day")), ignorenulls=True).over(ahead)
+        "report_day", F.last(F.when(F.col("is_report") == 1, F.col("day")), ignorenulls=True).over(passed)
     )
     movements = (
         bucketed.filter((F.col("is_report") == 0) & F.col("report_day").isNotNull())

@@ -65,6 +65,15 @@ def new_transactions(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return firsts.join(known, ["account_id", "fingerprint"], "left_anti").select(*TRANSACTION_COLUMNS)
 
 
+def unseen_transactions(fixed: DataFrame, ingested: DataFrame, entries: DataFrame) -> DataFrame:
+    """Transactions a store lacks: first arrivals among ``entries`` that neither
+    the ``fixed`` rows know nor an equally early or earlier ``ingested`` row."""
+    new = new_transactions(fixed, entries).alias("new")
+    key = (F.col("new.account_id") == F.col("old.account_id")) & (F.col("new.fingerprint") == F.col("old.fingerprint"))
+    earlier = F.struct(*[f"old.{c}" for c in ARRIVAL]) <= F.struct(*[f"new.{c}" for c in ARRIVAL])
+    return new.join(ingested.alias("old"), key & earlier, "left_anti")
+
+
 def merge_transactions(stored: DataFrame, entries: DataFrame) -> DataFrame:
     """The whole transactions table after an ingest: stored rows unchanged plus
     the appended ones. Two real lines with equal day, normalized text and

@@ -31,17 +31,6 @@ STATEMENT_PAGES = StructType(
     ]
 )
 
-STATEMENT_LINES = StructType(
-    [
-        StructField("account_id", StringType(), False),
-        StructField("batch_seq", LongType(), False),
-        StructField("source_file", StringType(), False),
-        StructField("page_no", IntegerType(), False),
-        StructField("line_no", IntegerType(), False),
-        StructField("line", StringType(), False),
-    ]
-)
-
 ENTRY_FIELDS = [
     StructField("account_id", StringType(), False),
     StructField("batch_seq", LongType(), False),
@@ -144,7 +133,6 @@ __all__ = [
     "MONEY",
     "REJECTS",
     "REPORT_REQUESTS",
-    "STATEMENT_LINES",
     "STATEMENT_PAGES",
     "TABLES",
     "TRANSACTIONS",

@@ -43,35 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    when neither is set, a folder under the SQL warehouse is used.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
     Jobs that write intermediate tables or streaming checkpoints put them
     under this folder so that any executor can reach them after a loss.
+    Without one there is no place that is known to be shared, which is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        # Unset: fall back to the warehouse folder, which a cluster keeps on
-        # shared storage, and record it as the checkpoint folder.
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerspark_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerspark/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def spread_small_input(df):
-    """Give every core work when a scan yields fewer partitions than cores.
-
-    A small table stored as one Parquet row group scans as one partition,
-    and the whole parse would then run on one core. Below the cluster's
-    default parallelism the rows are spread round-robin; a large input
-    already has many more partitions than cores and is left as read, with
-    no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -2,8 +2,9 @@
 
 Layout (each ``<name>.parquet`` is a directory of Parquet files):
 
-* ``ledger_transactions``   one row per account and fingerprint, partitioned
-  by ``month`` then ``batch_seq``; first arrival wins.
+* ``opening_transactions``  rows imported from an earlier ledger, by ``month``.
+* ``ledger_transactions``   rows read from statement pages, by ``month``; the first
+  arrival per account and fingerprint wins.
 * ``ledger_daily_balances`` balance snapshot change rows with their arrival,
   partitioned by ``batch_seq``; resolved to the latest per day when read.
 * ``statement_rejects``     dated lines with impossible dates, by ``batch_seq``.
@@ -12,17 +13,16 @@ Layout (each ``<name>.parquet`` is a directory of Parquet files):
 
 A store may be layered over a read-only *base*: a table folder with the
 same table names (for example an export of earlier batches). Reads return the
-base rows plus the store's own; writes touch only the store, so a large
+base rows plus the store's own (a base holds each row once); writes touch only the store, so a large
 existing ledger is never copied.
 
-Parquet has no row-level update, so the two balance tables keep change rows
-and are resolved on read. An ingest writes only the ``batch_seq`` partitions
-of its own batches with dynamic partition overwrite, and deduplicates only
-against earlier batches: a retried or repeated ingest of the same batches
-rewrites the same partitions with the same rows, so it neither duplicates nor
-loses rows. Batches must be ingested whole and in increasing ``batch_seq``
-order; writes to the separate tables are not atomic together, so recover
-from a failure by retrying the same batches.
+Parquet has no row-level update, so an ingest only appends, and tables are
+resolved on read. Statements may arrive in any order and in any pieces: an
+ingest adds the rows that the store lacks, whatever their batch, and a row that
+arrived earlier than the one stored is added too and wins when read. Repeating an
+ingest, or retrying one that failed between two tables, adds only what is missing.
+Rows of the base and rows imported with ``seed_ledger`` count as stored before any
+page, so they always stay.
 """
 
 from collections import namedtuple
@@ -30,16 +30,18 @@ from collections import namedtuple
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from ledgerspark.operators.cashflow import balance_by_day
 from ledgerspark.operators.investments import investment_totals
 from ledgerspark.operators.ledger import (
     BALANCE_COLUMNS,
     TRANSACTION_COLUMNS,
+    first_arrivals,
     latest_daily_balance,
-    new_transactions,
     resolve_investment_balances,
     snapshot_change_rows,
+    unseen_transactions,
 )
 from ledgerspark.operators.parsing import (
     LINE_KEY,
@@ -58,6 +60,7 @@ from ledgerspark.schemas import (
 )
 from ledgerspark.sources.tables import table_path
 
+OPENING_TABLE = "opening_transactions"
 TRANSACTIONS_TABLE = "ledger_transactions"
 BALANCES_TABLE = "ledger_daily_balances"
 REJECTS_TABLE = "statement_rejects"
@@ -65,6 +68,7 @@ CHANGES_TABLE = "investment_changes"
 INVESTMENT_BALANCES_TABLE = "investment_balances"
 
 STORE_SCHEMAS = {
+    OPENING_TABLE: TRANSACTIONS,
     TRANSACTIONS_TABLE: TRANSACTIONS,
     BALANCES_TABLE: DAILY_BALANCES,
     REJECTS_TABLE: REJECTS,
@@ -96,13 +100,30 @@ def read_store_table(spark: SparkSession, root: str, name: str, base: str | None
     absent table is empty but typed."""
     parts = [df for df in (_read_one(spark, root, name), base and _read_one(spark, base, name)) if df is not None]
     if not parts:
-        return spark.createDataFrame([], STORE_SCHEMAS[name])
+        # Columns read from files may hold nulls as far as Spark knows; an absent table says the same.
+        return spark.createDataFrame([], StructType([StructField(f.name, f.dataType) for f in STORE_SCHEMAS[name]]))
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df)
     return out
 
 
+def _fixed_transactions(spark: SparkSession, root: str, base: str | None) -> DataFrame:
+    """Rows stored before any page: those of the base and imported ones."""
+    opening = read_store_table(spark, root, OPENING_TABLE)
+    return opening.unionByName(_read_one(spark, base, TRANSACTIONS_TABLE)) if base else opening
+
+
+def read_transactions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """The transactions table: one row per account and fingerprint.
+
+    Only rows read from pages are grouped; imported and base rows pass as they are.
+    """
+    own = first_arrivals(read_store_table(spark, root, TRANSACTIONS_TABLE))
+    own = own.withColumn("month", F.trunc("day", "month")).select(*TRANSACTION_COLUMNS)
+    return _fixed_transactions(spark, root, base).select(*TRANSACTION_COLUMNS).unionByName(own)
+
+
 def open_ledger(spark: SparkSession, root: str, register_views: bool = True, base: str | None = None) -> Ledger:
     """Open the stored ledger and, optionally, register its SQL views.
 
@@ -111,7 +132,7 @@ def open_ledger(spark: SparkSession, root: str, register_views: bool = True, bas
     ``investment_balances`` (resolved), ``balance_by_day`` and
     ``investment_totals``. A missing ledger opens empty with the same types.
     """
-    tx = read_store_table(spark, root, TRANSACTIONS_TABLE, base).select(*TRANSACTION_COLUMNS)
+    tx = read_transactions(spark, root, base)
     db = read_store_table(spark, root, BALANCES_TABLE, base).select(*BALANCE_COLUMNS)
     changes = read_store_table(spark, root, CHANGES_TABLE, base)
     rejects = read_store_table(spark, root, REJECTS_TABLE, base)
@@ -139,29 +160,22 @@ def init_ledger(spark: SparkSession, root: str) -> list[str]:
     return created
 
 
-def _write_transactions(df: DataFrame, root: str) -> None:
+def _append(df: DataFrame, root: str, name: str, partition: str, sort_cols: list[str]) -> None:
     (
-        df.select(*TRANSACTION_COLUMNS)
-        .hint("rebalance", "month", "batch_seq")
-        # Lead with the partition columns so the writer keeps this order and
+        df.select(*STORE_SCHEMAS[name].fieldNames())
+        .hint("rebalance", partition)
+        # Lead with the partition column so the writer keeps this order and
         # rows cluster by account and day inside each file.
-        .sortWithinPartitions("month", "batch_seq", "account_id", "day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month", "batch_seq")
-        .parquet(table_path(root, TRANSACTIONS_TABLE))
+        .sortWithinPartitions(partition, *sort_cols)
+        .write.mode("append")
+        .partitionBy(partition)
+        .parquet(table_path(root, name))
     )
 
 
-def _write_by_batch(df: DataFrame, root: str, name: str, sort_cols) -> None:
-    (
-        df.hint("rebalance", "batch_seq")
-        .sortWithinPartitions("batch_seq", *sort_cols)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_seq")
-        .parquet(table_path(root, name))
-    )
+def _lacking(spark: SparkSession, rows: DataFrame, root: str, name: str, base: str | None) -> DataFrame:
+    """The lines that a table doesn't hold yet."""
+    return rows.join(read_store_table(spark, root, name, base).select(*LINE_KEY), LINE_KEY, "left_anti")
 
 
 def seed_ledger(
@@ -174,51 +188,46 @@ def seed_ledger(
     """Import an existing ledger (for example an export of earlier batches)
     into the store layout, so later ingests append to it."""
     if transactions is not None:
-        _write_transactions(transactions, root)
+        _append(transactions, root, OPENING_TABLE, "month", ["account_id", "day"])
     if daily_balances is not None:
-        _write_by_batch(daily_balances.select(*BALANCE_COLUMNS), root, BALANCES_TABLE, ["account_id", "day"])
+        _append(daily_balances, root, BALANCES_TABLE, "batch_seq", ["account_id", "day"])
     if investment_changes is not None:
         append_investment_changes(spark, root, investment_changes)
 
 
-def _batch_span(parsed: DataFrame):
-    """Smallest batch of the ingest and the months its dated lines touch, in
-    one pass over the parsed lines.
-
-    Months are bounded by the calendar, so collecting them is small at any
-    scale; they prune the stored ledger to the partitions a new fingerprint
-    can collide with (a fingerprint fixes its day, hence its month).
-    """
-    row = parsed.agg(
-        F.min("batch_seq").alias("lo"),
-        F.collect_set(F.trunc("day", "month")).alias("months"),
-    ).first()
-    return row["lo"], row["months"]
-
-
-def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: str | None = None) -> dict:
-    """Merge whole batches of statement pages into the stored ledger.
+def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: str | None = None) -> None:
+    """Merge statement pages into the stored ledger.
 
-    Pages are parsed once (the dated lines are kept for the three sinks).
-    Unseen fingerprints are appended, first arrival wins; every non-NULL
-    snapshot balance is appended as a change row with its arrival; lines
-    with impossible dates go to the rejects table instead of failing the
-    batch. Returns the first batch ingested and the number of months touched.
+    Pages may come in any order, a batch may be spread over several calls, and a
+    call may be repeated. Pages are parsed once for the three sinks. Entries the
+    ledger lacks are appended, as are every non-NULL snapshot balance with its
+    arrival and, to the rejects table, lines with impossible dates.
     """
-    parsed = parsed_lines(explode_lines(pages)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_lines(explode_lines(pages))
+    # A line's text is needed either for an entry or for a reject: keep it once.
+    parsed = parsed.withColumns(
+        {
+            "line": F.when(F.col("day").isNull(), F.col("line")),
+            "rest": F.when(F.col("day").isNotNull(), F.col("rest")),
+        }
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first_batch, months = _batch_span(parsed)
-        if first_batch is None:
-            return {"first_batch": None, "months": 0}
+        # Months are bounded by the calendar, so collecting them is small at any
+        # scale. A fingerprint fixes its day: only rows of these months can be equal.
+        months = parsed.agg(F.collect_set(F.trunc("day", "month"))).first()[0]
+        touched = F.col("month").isin(months)
         entries = entries_from_parsed(parsed)
-        stored = read_store_table(spark, root, TRANSACTIONS_TABLE, base).filter(
-            (F.col("batch_seq") < F.lit(first_batch)) & F.col("month").isin(months)
+        new = unseen_transactions(
+            _fixed_transactions(spark, root, base).filter(touched),
+            read_store_table(spark, root, TRANSACTIONS_TABLE).filter(touched),
+            entries,
         )
-        _write_transactions(new_transactions(stored, entries), root)
+        _append(new, root, TRANSACTIONS_TABLE, "month", ["account_id", "day"])
         snapshots = dedupe_lines(snapshot_change_rows(entries))
-        _write_by_batch(snapshots.select(*BALANCE_COLUMNS), root, BALANCES_TABLE, ["account_id", "day"])
-        _write_by_batch(rejects_from_parsed(parsed), root, REJECTS_TABLE, LINE_KEY)
-        return {"first_batch": first_batch, "months": len(months)}
+        snapshots = _lacking(spark, snapshots, root, BALANCES_TABLE, base)
+        _append(snapshots, root, BALANCES_TABLE, "batch_seq", ["account_id", "day"])
+        rejects = _lacking(spark, rejects_from_parsed(parsed), root, REJECTS_TABLE, base)
+        _append(rejects, root, REJECTS_TABLE, "batch_seq", LINE_KEY)
     finally:
         parsed.unpersist()
 

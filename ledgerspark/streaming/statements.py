@@ -1,67 +1,26 @@
 """Statement pages arriving as files, merged into the stored ledger.
 
-Each micro-batch runs the same merge as a batch ingest (``foreachBatch``),
-so results do not depend on micro-batch boundaries. There is no watermark:
-statements of any age are accepted, and the ledger itself is the state that
-every line is deduplicated against. Progress lives in the checkpoint; a
-micro-batch re-run after a failure rewrites the same batch partitions with
-the same rows, so restarts neither duplicate nor lose rows.
-
-Alongside the ledger, each micro-batch writes per-batch partial sums of
-money in and out per account and day and per account and month; the daily
-and monthly cash flows are the sums of those partials, so they stay current
-without rescanning the transactions table. Files must land in ``batch_seq``
-order, each holding whole batches.
+Each micro-batch runs the same merge as a batch ingest (``foreachBatch``), and
+that merge takes pages in any order and in any pieces, so results do not depend
+on micro-batch boundaries or on how batches are spread over files. There is no
+watermark: statements of any age are accepted, and the ledger itself is the
+state that every line is deduplicated against. Progress lives in the checkpoint;
+a micro-batch re-run after a failure adds only what the first run did not.
+
+The daily and monthly cash flows are read from the ledger, so they are current
+after every micro-batch and count each transaction once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ledgerspark.operators.cashflow import balance_by_day, month_opening_balance
-from ledgerspark.schemas import MONEY, STATEMENT_PAGES
+from ledgerspark.operators import cashflow
+from ledgerspark.schemas import STATEMENT_PAGES
 from ledgerspark.sources import store
-from ledgerspark.sources.tables import table_path
-
-DAILY_PARTIALS = "daily_flow_partials"
-MONTHLY_PARTIALS = "monthly_flow_partials"
-
-def _zero():
-    return F.lit(0).cast(MONEY)
-
-
-def _partials(tx: DataFrame, period) -> DataFrame:
-    a = F.col("amount")
-    return tx.groupBy("account_id", period, "batch_seq").agg(
-        F.sum(F.when(a < 0, -a).otherwise(_zero())).alias("debits"),
-        F.sum(F.when(a > 0, a).otherwise(_zero())).alias("credits"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-
-
-def write_flow_partials(tx: DataFrame, root: str) -> None:
-    """Write per-batch partial sums of the given transactions (overwriting
-    the partitions of their batches)."""
-    daily = _partials(tx, F.col("day"))
-    monthly = _partials(tx, F.trunc("day", "month").alias("month"))
-    for df, name in ((daily, DAILY_PARTIALS), (monthly, MONTHLY_PARTIALS)):
-        (
-            df.hint("rebalance", "batch_seq")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_seq")
-            .parquet(table_path(root, name))
-        )
 
 
 def _ingest_micro_batch(root: str, base: str | None):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        pages = batch.select(*STATEMENT_PAGES.fieldNames())
-        span = store.ingest_into_ledger(spark, root, pages, base=base)
-        if span["first_batch"] is None:
-            return
-        tx = store.read_store_table(spark, root, store.TRANSACTIONS_TABLE)
-        write_flow_partials(tx.filter(F.col("batch_seq") >= span["first_batch"]), root)
+        store.ingest_into_ledger(batch.sparkSession, root, batch.select(*STATEMENT_PAGES.fieldNames()), base=base)
 
     return run
 
@@ -77,11 +36,7 @@ def start_statement_stream(
 ):
     """Start the stream from the ``landing`` folder of statement-page Parquet
     files into the ledger at ``root`` (over ``base`` when given); returns the
-    ``StreamingQuery``.
-
-    The ledger at ``root`` should already hold the flow partials of any
-    earlier rows (see ``seed_flow_partials``).
-    """
+    ``StreamingQuery``."""
     reader = spark.readStream.schema(STATEMENT_PAGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -91,37 +46,12 @@ def start_statement_stream(
     return writer.start()
 
 
-def seed_flow_partials(spark: SparkSession, root: str, base: str | None = None) -> None:
-    """Partial sums of the rows already stored (in the store or its base)."""
-    write_flow_partials(store.read_store_table(spark, root, store.TRANSACTIONS_TABLE, base), root)
-
-
-def _read_partials(spark, root, name, period_type):
-    schema = (
-        f"account_id string, {period_type}, debits decimal(28,2), credits decimal(28,2), "
-        "rows bigint, batch_seq bigint"
-    )
-    return spark.read.schema(schema).parquet(table_path(root, name))
-
-
-def daily_flows_from_partials(spark: SparkSession, root: str) -> DataFrame:
+def daily_flows_from_store(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Daily money out and in per account over the whole ledger."""
-    parts = _read_partials(spark, root, DAILY_PARTIALS, "day date")
-    return parts.groupBy("account_id", "day").agg(
-        F.sum("debits").cast("decimal(28,2)").alias("debits"), F.sum("credits").cast("decimal(28,2)").alias("credits")
-    )
+    return cashflow.daily_flows(store.read_transactions(spark, root, base))
 
 
 def monthly_cashflow_from_store(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Monthly cash flow over the whole ledger: summed partials joined to the
-    opening balances resolved from the stored snapshots, so a late snapshot
-    updates the next month's opening balance."""
-    parts = _read_partials(spark, root, MONTHLY_PARTIALS, "month date")
-    flows = parts.groupBy("account_id", "month").agg(
-        F.sum("debits").cast("decimal(28,2)").alias("debits"), F.sum("credits").cast("decimal(28,2)").alias("credits")
-    )
+    """Monthly cash flow with opening balances over the whole ledger."""
     ledger = store.open_ledger(spark, root, register_views=False, base=base)
-    opening = month_opening_balance(balance_by_day(ledger.daily_balances, ledger.transactions))
-    return flows.join(opening, ["account_id", "month"], "left").select(
-        "account_id", "month", "debits", "credits", "opening_balance"
-    )
+    return cashflow.monthly_cashflow(ledger.transactions, ledger.daily_balances)

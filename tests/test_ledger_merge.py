@@ -9,6 +9,7 @@ import pytest
 from ledgerspark.operators import parsing
 from ledgerspark.plans import ledger as ledger_jobs
 from ledgerspark.plans import statements
+from ledgerspark.schemas import STATEMENT_PAGES
 from ledgerspark.session import scratch_path
 from ledgerspark.sources import store
 from ledgerspark.sources.tables import read_table
@@ -235,3 +236,39 @@ def test_statement_lateness(spark, case):
         known[acct] = max(k, max(days)) if k is not None else max(days)
     actual = statements.statement_lateness(spark, folder)
     assert_same_rows([tuple(r) for r in actual.collect()], expected)
+
+
+def _page(account, batch, text, page=1):
+    return (account, batch, f"{account}-{batch}.txt", page, text)
+
+
+def test_pages_may_arrive_in_any_order_and_pieces(spark):
+    """Made-up pages: two accounts share a batch, a lower batch comes late, one page is sent twice."""
+    rows = [
+        _page("A", 5, "02/01/2024 PIX LOJA -10,00\n02/01/2024 SALDO DO DIA 90,00"),
+        _page("B", 5, "03/01/2024 PIX LOJA -20,00\n30/02/2024 PIX LOJA -1,00"),
+        _page("A", 4, "02/01/2024 PIX LOJA -10,00"),
+        _page("A", 5, "05/02/2024 PIX BAR -30,00", page=2),
+    ]
+    pages = [spark.createDataFrame([r], STATEMENT_PAGES) for r in rows]
+    pieces, whole = scratch_path(spark, "pieces"), scratch_path(spark, "whole")
+    for part in [*pages, pages[0]]:
+        store.ingest_into_ledger(spark, pieces, part)
+    store.ingest_into_ledger(spark, whole, spark.createDataFrame(rows, STATEMENT_PAGES))
+    a, b = store.open_ledger(spark, pieces, False), store.open_ledger(spark, whole, False)
+    assert sorted(a.transactions.collect()) == sorted(b.transactions.collect())
+    assert sorted(a.daily_balances.collect()) == sorted(b.daily_balances.collect())
+    assert sorted(a.rejects.collect()) == sorted(b.rejects.collect())
+    kept = {(r.account_id, r.batch_seq, str(r.amount)) for r in a.transactions.collect()}
+    assert kept == {("A", 4, "-10.00"), ("A", 5, "0.00"), ("A", 5, "-30.00"), ("B", 5, "-20.00")}
+
+
+def test_stored_rows_stay_whatever_their_batch(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = read_table(spark, folder, "ledger_transactions")
+    root = scratch_path(spark, "renumbered")
+    store.seed_ledger(spark, root, stored.withColumn("batch_seq", stored.batch_seq + 50))
+    store.ingest_into_ledger(spark, root, read_table(spark, folder, "statement_pages"))
+    tx = store.read_transactions(spark, root)
+    assert tx.count() == tx.select("account_id", "fingerprint").distinct().count()
+    assert tx.where("batch_seq > 50").count() == stored.count()

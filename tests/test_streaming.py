@@ -15,30 +15,30 @@ from ledgerspark.streaming import statements as st_stream
 
 
 def test_statement_stream_equals_batch_ingest(spark, data_dir):
+    """Batches are spread over 16 files that are taken one at a time, with a stop between."""
     folder = os.path.join(data_dir, "sf0.001")
     pages = read_table(spark, folder, "statement_pages")
-    root = ledger_jobs.seeded_store(spark, folder, "stream")
-    st_stream.seed_flow_partials(spark, root)
-    landing = scratch_path(spark, "landing")
-    checkpoint = scratch_path(spark, "ckpt")
-    batches = sorted(r[0] for r in pages.select("batch_seq").distinct().collect())
-    half = batches[len(batches) // 2]
+    root, landing, checkpoint = (scratch_path(spark, n) for n in ("stream", "landing", "ckpt"))
+    half = F.crc32("source_file") % 2 == 0
     # First arrivals, a stop, then the rest on the same checkpoint; a third
     # run with nothing new must change nothing.
-    for cond in (F.col("batch_seq") < half, F.col("batch_seq") >= half, F.lit(False)):
-        pages.filter(cond).write.mode("append").parquet(landing)
-        st_stream.start_statement_stream(spark, landing, root, checkpoint, max_files_per_trigger=2).awaitTermination()
-    streamed = store.open_ledger(spark, root, False)
+    for cond in (half, ~half, F.lit(False)):
+        pages.filter(cond).repartition(8, "page_no", "source_file").write.mode("append").parquet(landing)
+        st_stream.start_statement_stream(
+            spark, landing, root, checkpoint, max_files_per_trigger=1, base=folder
+        ).awaitTermination()
+    streamed = store.open_ledger(spark, root, False, base=folder)
 
     batch_root = ledger_jobs.seeded_store(spark, folder, "batch")
     store.ingest_into_ledger(spark, batch_root, pages)
     batch = store.open_ledger(spark, batch_root, False)
     assert sorted(streamed.transactions.collect()) == sorted(batch.transactions.collect())
     assert sorted(streamed.daily_balances.collect()) == sorted(batch.daily_balances.collect())
+    assert sorted(streamed.rejects.collect()) == sorted(batch.rejects.collect())
 
-    flows = st_stream.daily_flows_from_partials(spark, root)
+    flows = st_stream.daily_flows_from_store(spark, root, base=folder)
     assert sorted(flows.collect()) == sorted(cashflow.daily_flows(batch.transactions).collect())
-    monthly = st_stream.monthly_cashflow_from_store(spark, root)
+    monthly = st_stream.monthly_cashflow_from_store(spark, root, base=folder)
     expected = cashflow.monthly_cashflow(batch.transactions, batch.daily_balances)
     assert sorted(monthly.collect()) == sorted(expected.collect())
 

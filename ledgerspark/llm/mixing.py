@@ -99,7 +99,9 @@ def fit_rates(
     held = totals([])
     wanted = [max(0.0, weights.get(d, 0.0)) for d in domains]
     lead = max(range(len(domains)), key=lambda k: wanted[k])
-    targets = [held[lead] * w / wanted[lead] if wanted[lead] else 0.0 for w in wanted]
+    # A domain can't give more than all it holds, ``most`` times over; asking for
+    # more would only hold back the others.
+    targets = [min(held[lead] * w / wanted[lead], most * h) if wanted[lead] else 0.0 for w, h in zip(wanted, held)]
     moves, now = [], held
     for _ in range(rounds):
         # Gaps relative to what a domain holds: no step can then be too long.

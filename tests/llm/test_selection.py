@@ -33,6 +33,10 @@ def test_rates_bring_domains_to_their_targets(spark):
     fitted = mixing.fit_rates(described, ["a", "b"], {"a": 0.8, "b": 0.2}, most=3.0, rounds=60).collect()
     totals = [sum(r.tokens * r.rate * r.posteriors[k] for r in fitted) for k in (0, 1)]
     assert abs(totals[1] / sum(totals) - 0.2) < 0.02 and all(0 <= r.rate <= 3 for r in fitted)
+    # A domain that nearly no document belongs to leaves the others' rates alone.
+    three = described.withColumn("posteriors", F.expr("array(posteriors[0] * 0.999, posteriors[1] * 0.999, 0.001D)"))
+    thin = mixing.fit_rates(three, ["a", "b", "rare"], {"a": 0.9, "b": 0.05, "rare": 0.05}).collect()
+    assert all((r.rate < 0.5) == (r.posteriors[1] > 0.5) for r in thin)
     used = spark.createDataFrame([(i, 1.3) for i in range(4000)], "doc_id long, rate double")
     mean = used.agg(F.avg(mixing.copies(F.col("rate"), F.col("doc_id")))).first()[0]
     assert abs(mean - 1.3) < 0.03

@@ -328,6 +328,16 @@ def balance_reconciliation(tx: DataFrame, daily_balances: DataFrame) -> DataFram
     )
 
 
+def monthly_balance_range(balances: DataFrame) -> DataFrame:
+    """Lowest, highest and last reported balance per account and month, from
+    ``balance_by_day`` rows. Nothing is carried into months without a report."""
+    return balances.groupBy("account_id", F.trunc("day", "month").alias("month")).agg(
+        F.min("balance").alias("lowest"),
+        F.max("balance").alias("highest"),
+        F.max_by("balance", "day").alias("last_balance"),
+    )
+
+
 def missing_statement_months(tx: DataFrame) -> DataFrame:
     """Months between an account's first and last ledger month with no
     ledger row at all: statements that may never have been imported."""

@@ -36,6 +36,11 @@ def balance_by_day(spark: SparkSession, root: str) -> DataFrame:
     return _bbd(spark, root)
 
 
+def monthly_balance_range(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest, highest and last reported balance per account and month."""
+    return cashflow.monthly_balance_range(_bbd(spark, root))
+
+
 def daily_flows(spark: SparkSession, root: str, lo: dt.date = D.REPORT_LO, hi: dt.date = D.REPORT_HI) -> DataFrame:
     """Money out and in per account and day over ``[lo, hi]``."""
     return cashflow.daily_flows(_tx(spark, root), lo, hi)

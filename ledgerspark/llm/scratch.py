@@ -15,9 +15,11 @@ class Scratch:
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root, self.made = spark, scratch_path(spark, name), {}
+        self.count = 0
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        path = f"{self.root}/{len(self.made)}-{name}"
+        path = f"{self.root}/{self.count}-{name}"
+        self.count += 1
         df.write.parquet(path)
         out = self.spark.read.schema(df.schema).parquet(path)
         self.made[name] = path
@@ -27,4 +29,3 @@ class Scratch:
         for name in names:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.made.pop(name))
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-            self.made[f"dropped {len(self.made)} {name}"] = ""

@@ -12,9 +12,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.patterns import SPACE_RUN
 from ledgerspark.operators.ledger import latest_daily_balance
 from ledgerspark.schemas import MONEY
 
+
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -88,6 +90,24 @@ def monthly_flows(tx: DataFrame, lo: dt.date | None = None, hi: dt.date | None =
     )
 
 
+def debits_by_payee(tx: DataFrame) -> DataFrame:
+    """Money out per account, month and payee, and its share of the month.
+
+    The payee is the normalized description without the words that contain a
+    digit: dates, card and document numbers. It may be ''.
+    """
+    paid = tx.filter(F.col("amount") < 0).select(
+        "account_id", F.trunc("day", "month").alias("month"), "description_norm", (-F.col("amount")).alias("paid")
+    )
+    words = F.filter(F.split("description_norm", SPACE_RUN), lambda w: (w != "") & ~w.rlike("[0-9]"))
+    payees = paid.groupBy("account_id", "month", F.array_join(words, " ").alias("payee")).agg(
+        F.sum("paid").cast("decimal(28,2)").alias("debits"), F.count("*").alias("payments")
+    )
+    months = paid.groupBy("account_id", "month").agg(F.sum("paid").alias("total"))
+    share = F.col("debits").cast("double") / F.col("total").cast("double")
+    return payees.join(months, ["account_id", "month"]).withColumn("share", share).drop("total")
+
+
 def month_opening_balance(balances: DataFrame) -> DataFrame:
     """Opening balance per account and month from a day-level balance series.
 

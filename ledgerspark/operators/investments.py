@@ -13,11 +13,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.patterns import CATEGORY_KEYWORDS, NO_DETAIL_PRODUCT
+from ledgerspark.functions.text import normalize_text
+from ledgerspark.operators.cashflow import in_range
+from ledgerspark.operators.ledger import current_investment_changes
 from ledgerspark.schemas import MONEY
 
 REDEMPTION = dict((kw, code) for kw, code in CATEGORY_KEYWORDS)["RESGATE"]
 CONTRIBUTION = dict((kw, code) for kw, code in CATEGORY_KEYWORDS)["APLICACAO"]
 INVESTMENT_CATEGORIES = [CONTRIBUTION, REDEMPTION]
+
+
 def _zero():
     return F.lit(0).cast(MONEY)
 
@@ -37,12 +42,7 @@ def filter_investments(
 ) -> DataFrame:
     """Investment rows, optionally bounded by day (inclusive, independent
     bounds with no default or swap) and by exact product name."""
-    rows = tx.filter(F.col("category").isin(INVESTMENT_CATEGORIES))
-    if start is not None:
-        rows = rows.filter(F.col("day") >= F.lit(start))
-    if end is not None:
-        rows = rows.filter(F.col("day") <= F.lit(end))
-    rows = with_product(rows)
+    rows = with_product(in_range(tx, start, end).filter(F.col("category").isin(INVESTMENT_CATEGORIES)))
     if product is not None:
         rows = rows.filter(F.col("product") == F.lit(product))
     return rows
@@ -153,6 +153,45 @@ def investment_report(tx, balances, as_of: dt.date, start=None, end=None, produc
     )
 
 
+def investment_gains(changes: DataFrame, tx: DataFrame) -> DataFrame:
+    """What each investment earned between one entered balance and the next.
+
+    ``contributed`` is the money put in less the money taken out after the
+    opening day, up to and including the closing day; ``gain`` is the rest of the
+    difference between the balances. Both are NULL while the account's ledger
+    doesn't reach the closing month. Products compare by normalized name here,
+    since people type them in many ways; of balances that thereby fall together
+    the one entered last counts.
+
+    Contributions are added up over the days of a product, and two balances
+    differ by what came between them, so no range join is needed.
+    """
+    same = ["account_id", normalize_text("product").alias("product"), "day"]
+    balances = (
+        current_investment_changes(changes).where("balance is not null")
+        .select(*same, "change_seq", "balance")
+        .groupBy("account_id", "product", "day").agg(F.max_by("balance", "change_seq").alias("balance"))
+    )
+    moved = filter_investments(tx).select(*same, "amount").groupBy("account_id", "product", "day")
+    moved = moved.agg(F.sum(-F.col("amount")).alias("moved"))
+    days = balances.join(moved, ["account_id", "product", "day"], "full")
+    by_day = Window.partitionBy("account_id", "product").orderBy("day")
+    so_far = F.coalesce(F.sum("moved").over(by_day.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    closings = (
+        days.withColumn("so_far", so_far).where("balance is not null")
+        .withColumns({f"opening_{c}": F.lag(c).over(by_day) for c in ("day", "balance", "so_far")})
+        .where("opening_day is not null")
+    )
+    reach = tx.groupBy("account_id").agg(F.max("day").alias("last_day"))
+    contributed = F.when(F.col("last_day") >= F.trunc("day", "month"), F.col("so_far") - F.col("opening_so_far"))
+    return closings.join(reach, "account_id", "left").select(
+        "account_id", "product", "opening_day", F.col("day").alias("closing_day"),
+        "opening_balance", F.col("balance").alias("closing_balance"),
+        contributed.cast("decimal(28,2)").alias("contributed"),
+        (F.col("balance") - F.col("opening_balance") - contributed).cast("decimal(29,2)").alias("gain"),
+    )
+
+
 def investment_month_end_positions(balances: DataFrame, until: dt.date) -> DataFrame:
     """Month-end balance of every product from the end of the month of its
     first balance up to ``until``, carried from the latest balance however old.

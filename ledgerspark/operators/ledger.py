@@ -121,6 +121,18 @@ def number_transactions(tx: DataFrame) -> DataFrame:
 INVESTMENT_KEY = ["account_id", "product", "day"]
 
 
+def current_investment_changes(changes: DataFrame) -> DataFrame:
+    """The change row in force per account, product and day: the one with the
+    highest ``change_seq``, unless it is a delete."""
+    last = F.max(F.struct("change_seq", "op", "balance")).alias("last")
+    return (
+        changes.groupBy(*INVESTMENT_KEY)
+        .agg(last)
+        .filter(F.col("last.op") != "delete")
+        .select(*INVESTMENT_KEY, "last.change_seq", "last.balance")
+    )
+
+
 def resolve_investment_balances(changes: DataFrame) -> DataFrame:
     """Current investment balance per account, product and day.
 
@@ -129,13 +141,7 @@ def resolve_investment_balances(changes: DataFrame) -> DataFrame:
     included. Applying the same changes twice, in any order, gives the same
     result.
     """
-    last = F.max(F.struct("change_seq", "op", "balance")).alias("last")
-    return (
-        changes.groupBy(*INVESTMENT_KEY)
-        .agg(last)
-        .filter(F.col("last.op") != "delete")
-        .select(*INVESTMENT_KEY, F.col("last.balance").alias("balance"))
-    )
+    return current_investment_changes(changes).drop("change_seq")
 
 
 def upsert_investment_balances(changes: DataFrame) -> DataFrame:

@@ -96,3 +96,8 @@ def monthly_investment_flows(spark: SparkSession, root: str) -> DataFrame:
 def investment_month_end_positions(spark: SparkSession, root: str, until: dt.date = D.POSITIONS_UNTIL) -> DataFrame:
     """Month-end balance of every product up to ``until``."""
     return inv.investment_month_end_positions(_balances(spark, root), until)
+
+
+def investment_gains(spark: SparkSession, root: str) -> DataFrame:
+    """What each investment earned between one entered balance and the next."""
+    return inv.investment_gains(_changes(spark, root), _tx(spark, root))

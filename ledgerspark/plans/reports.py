@@ -51,6 +51,11 @@ def monthly_flows(spark: SparkSession, root: str, lo: dt.date = D.REPORT_LO, hi:
     return cashflow.monthly_flows(_tx(spark, root), lo, hi)
 
 
+def debits_by_payee(spark: SparkSession, root: str) -> DataFrame:
+    """Where each account's money went, by month and payee."""
+    return cashflow.debits_by_payee(_tx(spark, root))
+
+
 def month_opening_balance(spark: SparkSession, root: str) -> DataFrame:
     """Opening balance of every month that has one, over all history."""
     return cashflow.month_opening_balance(_bbd(spark, root))

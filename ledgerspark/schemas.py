@@ -6,6 +6,7 @@ as ``0042-9999999-0`` keep their leading zeros and money stays an exact
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     DateType,
     DecimalType,
     IntegerType,
@@ -113,6 +114,25 @@ REJECTS = StructType(
     ]
 )
 
+UNREADABLE_FILES = StructType(
+    [
+        StructField("account_id", StringType(), False),
+        StructField("batch_seq", LongType(), False),
+        StructField("source_file", StringType(), False),
+        StructField("problem", StringType(), False),
+    ]
+)
+
+#: Statement PDFs as uploaded, with their bytes.
+STATEMENT_FILES = StructType(
+    [
+        StructField("upload_seq", LongType(), False),
+        StructField("account_id", StringType(), False),
+        StructField("file_name", StringType(), False),
+        StructField("content", BinaryType(), False),
+    ]
+)
+
 #: Schemas of the tables found in a table folder, by table name.
 TABLES = {
     "statement_pages": STATEMENT_PAGES,
@@ -121,6 +141,7 @@ TABLES = {
     "investment_changes": INVESTMENT_CHANGES,
     "balance_probes": BALANCE_PROBES,
     "report_requests": REPORT_REQUESTS,
+    "statement_files": STATEMENT_FILES,
 }
 
 __all__ = [
@@ -133,7 +154,9 @@ __all__ = [
     "MONEY",
     "REJECTS",
     "REPORT_REQUESTS",
+    "STATEMENT_FILES",
     "STATEMENT_PAGES",
     "TABLES",
     "TRANSACTIONS",
+    "UNREADABLE_FILES",
 ]

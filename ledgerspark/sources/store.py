@@ -8,6 +8,7 @@ Layout (each ``<name>.parquet`` is a directory of Parquet files):
 * ``ledger_daily_balances`` balance snapshot change rows with their arrival,
   partitioned by ``batch_seq``; resolved to the latest per day when read.
 * ``statement_rejects``     dated lines with impossible dates, by ``batch_seq``.
+* ``unreadable_files``      statement files that could not be read, with the reason.
 * ``investment_changes``    hand-entered balance change rows.
 * ``investment_balances``   resolved current investment balances.
 
@@ -57,13 +58,18 @@ from ledgerspark.schemas import (
     INVESTMENT_CHANGES,
     REJECTS,
     TRANSACTIONS,
+    UNREADABLE_FILES,
 )
+from ledgerspark.functions.pdf_text import pdf_pages
+from ledgerspark.session import checkpoint_root
+from ledgerspark.sources.statement_files import extract_pages
 from ledgerspark.sources.tables import table_path
 
 OPENING_TABLE = "opening_transactions"
 TRANSACTIONS_TABLE = "ledger_transactions"
 BALANCES_TABLE = "ledger_daily_balances"
 REJECTS_TABLE = "statement_rejects"
+UNREADABLE_TABLE = "unreadable_files"
 CHANGES_TABLE = "investment_changes"
 INVESTMENT_BALANCES_TABLE = "investment_balances"
 
@@ -72,6 +78,7 @@ STORE_SCHEMAS = {
     TRANSACTIONS_TABLE: TRANSACTIONS,
     BALANCES_TABLE: DAILY_BALANCES,
     REJECTS_TABLE: REJECTS,
+    UNREADABLE_TABLE: UNREADABLE_FILES,
     CHANGES_TABLE: INVESTMENT_CHANGES,
     INVESTMENT_BALANCES_TABLE: INVESTMENT_BALANCES,
 }
@@ -114,14 +121,19 @@ def _fixed_transactions(spark: SparkSession, root: str, base: str | None) -> Dat
     return opening.unionByName(_read_one(spark, base, TRANSACTIONS_TABLE)) if base else opening
 
 
+def read_ingested_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions that the store read from pages: the first arrivals."""
+    own = first_arrivals(read_store_table(spark, root, TRANSACTIONS_TABLE))
+    return own.withColumn("month", F.trunc("day", "month")).select(*TRANSACTION_COLUMNS)
+
+
 def read_transactions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """The transactions table: one row per account and fingerprint.
 
     Only rows read from pages are grouped; imported and base rows pass as they are.
     """
-    own = first_arrivals(read_store_table(spark, root, TRANSACTIONS_TABLE))
-    own = own.withColumn("month", F.trunc("day", "month")).select(*TRANSACTION_COLUMNS)
-    return _fixed_transactions(spark, root, base).select(*TRANSACTION_COLUMNS).unionByName(own)
+    fixed = _fixed_transactions(spark, root, base).select(*TRANSACTION_COLUMNS)
+    return fixed.unionByName(read_ingested_transactions(spark, root))
 
 
 def open_ledger(spark: SparkSession, root: str, register_views: bool = True, base: str | None = None) -> Ledger:
@@ -232,6 +244,25 @@ def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: s
         parsed.unpersist()
 
 
+def import_statement_files(
+    spark: SparkSession, root: str, files: DataFrame, base: str | None = None, extractor=pdf_pages
+) -> None:
+    """Merge statement files into the stored ledger, like ``ingest_into_ledger``.
+
+    ``files`` has ``account_id, batch_seq, source_file`` and ``content``; the
+    batch must tell apart files of one account that share a name. Files that
+    can't be read go to the unreadable files table, once each.
+    """
+    checkpoint_root(spark)
+    # Decoded once for both outputs, and not again when an executor is lost.
+    extracted = extract_pages(files, extractor).checkpoint()
+    key = ["account_id", "batch_seq", "source_file"]
+    known = read_store_table(spark, root, UNREADABLE_TABLE, base).select(*key)
+    unreadable = extracted.where("problem is not null").select(*key, "problem").distinct().join(known, key, "left_anti")
+    unreadable.write.mode("append").parquet(table_path(root, UNREADABLE_TABLE))
+    ingest_into_ledger(spark, root, extracted.where("problem is null").drop("problem"), base)
+
+
 def append_investment_changes(spark: SparkSession, root: str, changes: DataFrame) -> None:
     """Append hand-entered balance change rows (the stored form)."""
     changes.select(*INVESTMENT_CHANGES.fieldNames()).write.mode("append").parquet(table_path(root, CHANGES_TABLE))

@@ -1,12 +1,37 @@
-"""Scanning a landing folder of statement files into pages."""
+"""Reading statement files from a folder or a table of uploads, and importing them."""
 
 import os
+import zlib
 
+import pytest
+
+from ledgerspark.functions.pdf_text import pdf_pages
+from ledgerspark.plans import ledger
 from ledgerspark.session import scratch_path
-from ledgerspark.sources.statement_files import scan_statement_files
+from ledgerspark.sources import store
+from ledgerspark.sources.statement_files import extract_pages, scan_statement_files
+from ledgerspark.sources.tables import read_table
+from tests import brute
 
 # Made-up statement text for the test.
-PAGES = ["Extrato\n02/01/2024 PIX 1,00", "03/01/2024 SALDO DO DIA 9,00", ""]
+PAGES = ["Extrato (1\\2)\n02/01/2024  PIX São João 1,00", "03/01/2024 SALDO DO DIA 9,00", ""]
+FILES = "account_id string, batch_seq long, source_file string, content binary"
+
+
+def make_pdf(pages: list[str], compressed=True) -> bytes:
+    """A made-up PDF that prints each line of each page."""
+    kids = " ".join(f"{2 * i + 3} 0 R" for i in range(len(pages)))
+    out = b"%%PDF-1.4\n1 0 obj\n<< /Type /Catalog /Pages 2 0 R >>\nendobj\n2 0 obj\n<< /Kids [%s] >>\nendobj\n" % kids.encode()
+    for i, text in enumerate(pages):
+        data = text.encode("cp1252")
+        for c in (b"\\", b"(", b")"):
+            data = data.replace(c, b"\\" + c)
+        data = b"BT\n" + b"".join(b"(%s) Tj\n0 -10 Td\n" % line for line in data.split(b"\n") if line) + b"ET"
+        data = zlib.compress(data) if compressed else data
+        kind = b" /Filter /FlateDecode" if compressed else b""
+        out += b"%d 0 obj\n<< /Type /Page /Contents %d 0 R >>\nendobj\n" % (2 * i + 3, 2 * i + 4)
+        out += b"%d 0 obj\n<< /Length %d%s >>\nstream\n%s\nendstream\nendobj\n" % (2 * i + 4, len(data), kind, data)
+    return out + b"%%EOF\n"
 
 
 def _write(folder, account, name, data: bytes):
@@ -19,22 +44,78 @@ def _local(path):
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def test_scan_text_statements(spark):
-    landing = _local(scratch_path(spark, "text-landing"))
-    _write(landing, "007", "jan.txt", "\f".join(PAGES).encode("utf-8"))
-    rows = sorted(tuple(r) for r in scan_statement_files(spark, landing, batch_seq=5, fmt="text").collect())
-    assert rows == [("007", 5, "007/jan.txt", i + 1, t) for i, t in enumerate(PAGES)]
+@pytest.mark.parametrize("compressed", [True, False])
+def test_pdf_text(compressed):
+    assert pdf_pages(make_pdf(PAGES, compressed)) == PAGES
+
+
+@pytest.mark.parametrize("content", [b"", b"<html></html>", b"%PDF-1.4\n", make_pdf(PAGES)[:-200], make_pdf(PAGES)[:150]])
+def test_unreadable_pdfs_raise(content):
+    with pytest.raises(Exception):
+        pdf_pages(content)
+
+
+@pytest.mark.parametrize("fmt, end", [("text", "txt"), ("pdf", "PDF")])
+def test_scan_gives_pages_and_names_as_in_the_folder(spark, fmt, end):
+    landing = _local(scratch_path(spark, "landing"))
+    data = make_pdf(PAGES) if fmt == "pdf" else "\f".join(PAGES).encode()
+    _write(landing, "007", f"jan 2024.{end}", data)
+    if fmt == "pdf":
+        _write(landing, "008", "damaged.pdf", data[:150])
+        _write(landing, "008", "notes.txt", b"ignored")
+    rows = sorted(tuple(r) for r in scan_statement_files(spark, landing, batch_seq=5, fmt=fmt).collect())
+    assert rows == [("007", 5, f"007/jan 2024.{end}", i + 1, t) for i, t in enumerate(PAGES)]
+
+
+def test_unreadable_file_is_reported_and_stops_no_other(spark):
+    files = [("a", 1, "x.pdf", b"<html>"), ("a", 2, "x.pdf", make_pdf(PAGES[:1]))]
+    rows = sorted(extract_pages(spark.createDataFrame(files, FILES)).collect())
+    assert [(r.batch_seq, r.page_no, r.text, r.problem) for r in rows] == [
+        (1, None, None, "ValueError: not a PDF"),
+        (2, 1, PAGES[0], None),
+    ]
+
+
+def test_uploads_one_by_one_all_at_once_or_again_give_one_ledger(spark):
+    first = "02/01/2024 PIX ANA 1,00\n02/01/2024 SALDO DO DIA 5,00\n31/02/2024 PIX 2,00"
+    uploads = [
+        ("a", 1, "jan.pdf", make_pdf([first])),
+        ("a", 2, "jan.pdf", make_pdf(["02/01/2024 pix  ana 1,00\n02/01/2024 SALDO DO DIA 4,00"])),
+        ("b", 3, "JAN.PDF", make_pdf(["02/01/2024 PIX ANA 1,00"])),
+        ("b", 4, "jan.pdf", b""),
+    ]
 
+    def after(*calls):
+        root = scratch_path(spark, "uploads-test")
+        for files in calls:
+            store.import_statement_files(spark, root, spark.createDataFrame(files, FILES))
+        opened = store.open_ledger(spark, root, register_views=False)
+        unreadable = store.read_store_table(spark, root, store.UNREADABLE_TABLE)
+        return [sorted(map(str, df.collect())) for df in (opened.transactions, opened.daily_balances, opened.rejects, unreadable)]
 
-def test_scan_pdf_statements_with_an_extractor(spark):
-    landing = _local(scratch_path(spark, "pdf-landing"))
-    _write(landing, "0042-1", "a.pdf", "\f".join(PAGES).encode("utf-8"))
-    _write(landing, "0042-2", "b.pdf", b"")
-    _write(landing, "0042-2", "notes.txt", b"ignored")
+    whole = after(uploads)
+    assert [len(x) for x in whole] == [3, 2, 1, 1]
+    assert after(*[[u] for u in uploads]) == whole
+    assert after(*[[u] for u in reversed(uploads)], uploads) == whole
 
-    def extractor(content: bytes):
-        return content.decode("utf-8").split("\f") if content else []
 
-    df = scan_statement_files(spark, landing, batch_seq=1, fmt="pdf", extractor=extractor)
-    rows = sorted(tuple(r) for r in df.collect())
-    assert rows == [("0042-1", 1, "0042-1/a.pdf", i + 1, t) for i, t in enumerate(PAGES)]
+def test_import_equals_a_plain_import_of_the_same_files(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    pages = []
+    for r in read_table(spark, root, "statement_files").collect():
+        if r.content.startswith(b"%PDF-"):
+            for i, text in enumerate(pdf_pages(bytes(r.content)), start=1):
+                pages.append(dict(account_id=r.account_id, batch_seq=r.upload_seq, source_file=r.file_name, page_no=i, text=text))
+    stored = {(r["account_id"], r["fingerprint"]) for r in brute.read_rows(root, "ledger_transactions")}
+    added = {}
+    for e in sorted(brute.entries(pages), key=brute.arrival):
+        key = e["account_id"], e["fingerprint"]
+        if key not in stored:
+            added.setdefault(key, (e["batch_seq"], e["source_file"], e["page_no"], e["description"], e["amount"], e["balance"]))
+    rows = ledger.import_statement_files(spark, root).collect()
+    assert {(r.account_id, r.fingerprint) for r in rows if r.upload_seq is None} == stored
+    found = {
+        (r.account_id, r.fingerprint): (r.upload_seq, r.source_file, r.page_no, r.description, r.amount, r.balance)
+        for r in rows if r.upload_seq is not None
+    }
+    assert found == added and len(rows) == len(stored) + len(added)

@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.text_arrays import mix, text_bytes, word_hashes
+from ledgerspark.llm.text_arrays import mix, text_bytes, word_bounds, word_hashes
 
 WINDOW = 12
 WALKS, SAMPLES, PLACES = 2, 3, 6
 FILTER_BITS = 1 << 26
+#: Bytes of text that are searched at once; short texts would cost a call each.
+GROUP_BYTES = 1 << 18
 
 _RNG = np.random.default_rng(97)
 _WALK_SEEDS = _RNG.integers(0, 2**63, WALKS, dtype=np.uint64)
@@ -36,22 +38,22 @@ def window_keys(words: np.ndarray, width: int) -> np.ndarray:
     n = len(words) - width + 1
     if n <= 0:
         return np.zeros((WALKS * SAMPLES, 0), np.uint64)
-    out = []
+    out, end = [], np.arange(width, n + width)
+    padded = np.append(words, np.uint64(0))
     for walk, seed in enumerate(_WALK_SEEDS):
-        bits = mix(words ^ seed)
+        bits = mix(padded ^ seed)
         chosen = _CHOSEN[width][walk]
         keys = [np.full(n, width * 64 + walk * SAMPLES + k, np.uint64) for k in range(SAMPLES)]
-        end = np.arange(width, n + width)
         at = end - width
         for step in range(max(c[-1] for c in chosen) + 1):
-            inside = at < end
-            here = np.minimum(at, len(words) - 1)
-            symbol = None
-            for k in range(SAMPLES):
-                if step in chosen[k]:
-                    symbol = np.where(inside, words[here], np.uint64(0)) if symbol is None else symbol
+            read = [k for k in range(SAMPLES) if step in chosen[k]]
+            if read:
+                symbol = np.where(at < end, padded.take(at), np.uint64(0))
+                for k in read:
                     keys[k] = keys[k] * np.uint64(0x9E3779B97F4A7C15) + symbol
-            at = at + ((bits[here] >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
+            moves = (bits >> np.uint64(step)).astype(np.uint8) & np.uint8(1)
+            moves[-1] = 0  # nothing lies beyond the last word
+            at += moves.take(at)
         out += [mix(k) for k in keys]
     return np.stack(out)
 
@@ -128,34 +130,50 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
     def passes(places):
         return (shared.value[places >> np.uint64(5)] >> (places & np.uint64(31)).astype(np.uint32)) & 1 == 1
 
+    def regions_of(ids, texts):
+        """Surroundings of the windows that pass, for texts read as one."""
+        data = text_bytes(b"\n".join(texts))
+        all_words = word_hashes(data)
+        offsets = np.cumsum([0, *(len(t) + 1 for t in texts)])
+        edges = np.searchsorted(word_bounds(data)[0], offsets)
+        hits, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for width in widths:
+            for k in window_keys(all_words, width):
+                first, second = _filter_bits(k)
+                near = np.flatnonzero(passes(first))
+                near = near[passes(second[near])]
+                # A window lies within one text.
+                text = np.searchsorted(edges, near, side="right")
+                near = near[near + width <= edges[text]]
+                hits.append(k[near])
+                at.append(near)
+        hits, at = np.concatenate(hits), np.concatenate(at)
+        order = np.argsort(at, kind="stable")
+        hits, at = hits[order], at[order]
+        text = np.searchsorted(edges, at, side="right") - 1
+        # Hits whose surroundings overlap are looked at together.
+        cuts = np.flatnonzero((np.diff(at) > reach) | (np.diff(text) > 0)) + 1
+        for part in np.split(np.arange(len(at)), cuts) if len(at) else []:
+            start, end = edges[text[part[0]]], edges[text[part[0]] + 1]
+            low = max(start, at[part[0]] - reach)
+            region = all_words[low : min(end, at[part[-1]] + reach + WINDOW)]
+            yield ids[text[part[0]]], low - start, region.view(np.int64), np.unique(hits[part]).view(np.int64)
+
     def search(batches):
         for batch in batches:
-            ids, starts, regions, found = [], [], [], []
+            found, ids, texts, size = [], [], [], 0
             for i, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                all_words = word_hashes(text_bytes(text.as_py()))
-                hits, at = [], []
-                for width in widths:
-                    for k in window_keys(all_words, width):
-                        first, second = _filter_bits(k)
-                        near = np.flatnonzero(passes(first))
-                        near = near[passes(second[near])]
-                        hits.append(k[near])
-                        at.append(near)
-                if not at or not sum(map(len, at)):
-                    continue
-                hits, at = np.concatenate(hits), np.concatenate(at)
-                order = np.argsort(at, kind="stable")
-                hits, at = hits[order], at[order]
-                # Hits whose surroundings overlap are looked at together.
-                for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > reach) + 1):
-                    low = max(0, at[part[0]] - reach)
-                    ids.append(i)
-                    starts.append(low)
-                    regions.append(all_words[low : at[part[-1]] + reach + WINDOW].view(np.int64))
-                    found.append(np.unique(hits[part]).view(np.int64))
+                ids.append(i)
+                texts.append(text_bytes(text.as_py()).tobytes())
+                size += len(texts[-1])
+                if size > GROUP_BYTES:
+                    found += regions_of(ids, texts)
+                    ids, texts, size = [], [], 0
+            found += regions_of(ids, texts)
             longs = pa.list_(pa.int64())
+            columns = zip(*found) if found else [[]] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(regions, longs), pa.array(found, longs)],
+                [pa.array(list(c), t) for c, t in zip(columns, [pa.int64(), pa.int64(), longs, longs])],
                 names=["doc_id", "start", "region", "keys"],
             )
 

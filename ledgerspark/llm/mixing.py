@@ -20,6 +20,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.scratch import Scratch
+
+#: Tasks that train the classifier. Its rows are bounded in number, however many partitions they come from.
+FIT_TASKS = 8
 #: Posteriors are rounded to this many steps, which bounds the number of groups.
 STEPS = 100
 
@@ -47,7 +51,7 @@ class DomainClassifier:
         self.buckets, self.model = buckets, None
         # Bounded by max_labelled, and read many times over.
         rows = _features(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), buckets)
-        rows = rows.select("domain", "features").cache()
+        rows = rows.select("domain", "features").repartition(FIT_TASKS).cache()
         self.domains = sorted(r["domain"] for r in rows.select("domain").distinct().collect())
         if len(self.domains) > 1:
             label = F.array_position(F.array(*map(F.lit, self.domains)), F.col("domain")) - 1
@@ -89,7 +93,9 @@ def fit_rates(
     if not domains:
         return described.withColumn("rate", F.lit(1.0))
     rounded = F.transform("posteriors", lambda p: F.round(p * STEPS) / STEPS)
-    cells = described.select(rounded.alias("p"), "tokens").groupBy("p").agg(F.sum("tokens").alias("tokens")).cache()
+    cells = described.select(rounded.alias("p"), "tokens").groupBy("p").agg(F.sum("tokens").alias("tokens"))
+    # Read back, the groups take as many tasks as their size asks for, in every round.
+    cells = Scratch(described.sparkSession, "mixing").keep(cells, "cells").cache()
 
     def totals(moves):
         r = rate(F.col("p"), moves, most) if moves else F.lit(1.0)

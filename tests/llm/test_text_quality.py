@@ -75,6 +75,22 @@ def test_license_lines_are_found_despite_small_changes(docs_of):
     assert got == [(0, 2, "Apache-2.0"), (1, 1, "proprietary"), (5, 1, "MIT"), (5, 2, "MIT")]
 
 
+def test_licenses_are_found_across_lines_and_within_paragraphs(docs_of):
+    header = (
+        "# This program is free software: you can redistribute it and/or\n# modify it under the terms of the GNU General\n"
+        "# Public License as published by the Free Software Foundation"
+    )
+    mit = (licenses.TEXTS / "MIT.txt").read_text()
+    texts = [
+        f"x = 1\n{header}\ny = 2", "Copyright 2024 Foo Inc. All rights reserved.", f"{CLEAN}\n{CLEAN} {mit}",
+        f"{CLEAN} Licensed under the Apache\nLicense, Version 2.0. {CLEAN} Released under the\n\nMIT License. {CLEAN}",
+        "The license of the program is free to all, and all rights are reserved under the terms of the house.",
+    ]
+    got = sorted((r.doc_id, r.line_no, r.license) for r in licenses.find_licenses(docs_of(texts)).collect())
+    assert [x for x in got if x[0] != 2] == [(0, 2, "GPL-grant"), (1, 1, "proprietary"), (3, 1, "Apache-2.0"), (3, 2, "MIT")]
+    assert {x[2] for x in got if x[0] == 2} == {"MIT"} and (2, 2, "MIT") in got
+
+
 def brute_base(text):
     found = []
     name = "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in ("password", "passwd", "secret", "token"))

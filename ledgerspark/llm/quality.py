@@ -3,14 +3,15 @@
 Every document gets plain counts (words, symbols, repeated lines, repeated
 word windows) and a score: the mean, over its hashed n-grams, of the log
 ratio between two multinomials, one counted on trusted documents and one on
-the whole corpus. The n-grams are the character trigrams that end each word. Text that reads like the corpus at large scores near 0;
-text full of n-grams that trusted documents avoid scores far below.
+the whole corpus. The n-grams are all words and all pairs of neighbouring words,
+so odd words count as well as ordinary words in an odd order. Text that reads
+like the corpus at large scores near 0; text full of n-grams that trusted
+documents avoid scores below.
 
 Only built-in functions are used. Scoring is narrow: no shuffle moves a text.
 """
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,45 +56,45 @@ def split_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{WORD_BREAKS}]+"))
 
 
-def ngram_bucket(word: Column, buckets: int) -> Column:
-    """Bucket of the character trigram that ends a word, with its punctuation."""
-    return F.pmod(F.xxhash64(F.substring(word, -3, 3)), F.lit(buckets)).cast("int")
+def ngram_buckets(words: Column, buckets: int, of_ngram=lambda word, pair: F.array(word, pair)) -> Column:
+    """``of_ngram`` of the buckets of each word and of its pair with the next; the last word's pair is null."""
+    bucket = lambda x: F.pmod(x, F.lit(buckets)).cast("int")
+    pair = lambda x, following: F.shiftleft(x, 1).bitwiseXOR(following)
+    return let(
+        F.transform(words, lambda w: F.xxhash64(w)),
+        lambda h: F.transform(h, lambda x, i: of_ngram(bucket(x), bucket(pair(x, F.get(h, i + 1))))),
+    )
 
 
-def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 14, max_trusted: int = 20_000) -> list[float]:
+def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> list[float]:
     """Log ratio of trusted to corpus frequency for each n-gram bucket.
 
-    The corpus side counts every document of ``docs`` (``doc_id``, ``text``).
-    The trusted side counts the documents whose ids ``trusted`` lists, at most
-    ``max_trusted`` of them (those with the smallest id hash), so their ids can
-    be broadcast. Without trusted or other text, every ratio is 0. The result
-    has ``buckets`` numbers, whatever the size of the corpus.
+    The corpus side counts every document of ``docs`` (``doc_id``, ``text``), the
+    trusted side every one whose id ``trusted`` lists. Without trusted or other
+    text, every ratio is 0. Unless ``buckets`` is given, their number grows with
+    the square root of the number of documents, about as a vocabulary does.
     """
-    chosen = (
-        trusted.select("doc_id").where("doc_id is not null").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-        .select(F.col("doc_id"), F.lit(1).alias("is_trusted"))
-    )
+    if buckets is None:
+        buckets = 1 << max(14, int(1024 * docs.count() ** 0.5).bit_length())
+    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("is_trusted", F.lit(1))
     counts = (
         docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id", "left")
-        .select("is_trusted", F.explode(split_words(F.col("text"))).alias("word"))
-        .select("is_trusted", ngram_bucket(F.col("word"), buckets).alias("bucket"))
+        .join(chosen, "doc_id", "left")
+        .select("is_trusted", F.explode(F.flatten(ngram_buckets(split_words(F.col("text")), buckets))).alias("bucket"))
+        .where("bucket is not null")
         .groupBy("bucket")
         .agg(F.count("*").alias("corpus"), F.count("is_trusted").alias("trusted"))
-        .collect()
+        .toArrow()
     )
-    corpus, good = sum(r["corpus"] for r in counts), sum(r["trusted"] for r in counts)
-    ratios = [0.0] * buckets
-    if good:
-        for r in counts:
-            expected = r["corpus"] / corpus * good
-            # Smoothing adds one n-gram at the corpus rate, so rare buckets stay near 0.
-            ratios[r["bucket"]] = math.log((r["trusted"] + 1) / (expected + 1))
-    return ratios
+    at, corpus, good = (counts.column(c).to_numpy() for c in ("bucket", "corpus", "trusted"))
+    ratios = np.zeros(buckets)
+    if good.sum():
+        # Smoothing adds one n-gram at the corpus rate, so rare buckets stay near 0.
+        ratios[at] = np.log((good + 1) / (corpus / corpus.sum() * good.sum() + 1))
+    return ratios.round(4).tolist()
 
 
-def judge(docs: DataFrame, ratios: list[float], threshold: float = -1.5) -> DataFrame:
+def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.25) -> DataFrame:
     """Counts, score and verdict of every document, as ``doc`` and ``quality``.
 
     ``docs`` needs ``text``; ``doc`` is the whole input row. ``quality`` holds
@@ -109,7 +110,8 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -1.5) -> Data
     # A literal the optimizer folds once; lambdas then index it by bucket.
     weights = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
 
-    total = F.aggregate("words", F.lit(0.0), lambda a, w: a + F.get(weights, ngram_bucket(w, len(ratios))))
+    weight = lambda word, pair: F.get(weights, word) + F.coalesce(F.get(weights, pair), F.lit(0.0))
+    total = F.aggregate(ngram_buckets(F.col("words"), len(ratios), weight), F.lit(0.0), lambda a, w: a + w)
 
     parts = docs.select(
         F.struct("*").alias("doc"),
@@ -124,7 +126,7 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -1.5) -> Data
         F.size(F.regexp_extract_all("text", F.lit(SYMBOLS), F.lit(0))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words")).alias("n_repeat_words"),
-        (total / F.greatest(F.size("words"), F.lit(1))).alias("score"),
+        (total / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("score"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(

@@ -49,6 +49,23 @@ def test_quality_score_rejects_what_trusted_text_never_has(spark, docs_of):
     assert set(quality.fit_ratio(docs.limit(0), trusted, buckets=8)) == {0.0}
 
 
+def test_quality_score_rejects_junk_of_ordinary_words(spark, docs_of):
+    # The spam and the word salad are made up for the test.
+    rng = random.Random(6)
+    clauses = ["the old tower stands near the river", "seven wizards watch the quick fox", "a lazy dog sleeps while it rains"]
+    clauses += ["people from the town walk over the bridge", "nobody knows who built the long wall"]
+    good = [" and ".join(rng.choices(clauses, k=2)) for _ in range(400)]
+    words = " ".join(clauses).split()
+    salad = [" ".join(rng.choices(words, k=40)) for _ in range(200)]
+    spam = [" ".join(rng.sample("cheap loans pills casino bonus watches winner credit offer discount buy now".split(), 12)) for _ in range(60)]
+    trusted = spark.createDataFrame([(i,) for i in range(0, 400, 2)], "doc_id long")
+    docs = docs_of(good + salad + spam)
+    judged = quality.judge(docs, quality.fit_ratio(docs, trusted)).where("not quality.base_failed")
+    kept = {r[0] for r in judged.where("quality.kept").select("doc.doc_id").collect()}
+    seen = {r[0] for r in judged.select("doc.doc_id").collect()}
+    assert kept == {i for i in seen if i < 400} and len(seen) > 500
+
+
 def test_language_is_learned_and_held_out_text_is_told_apart(docs_of):
     rng = random.Random(7)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schl", "ung", "er"], "cc": ["ção", "lh", "é"]}

@@ -25,8 +25,8 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("not kept"))
+    """Keep the document with the smallest id of each group of texts that are 80 percent alike or more."""
+    return _without(docs, near_duplicates.group_near_duplicates(docs, percent=80).where("not kept"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -75,6 +75,17 @@ def test_url_rules_and_reputation(spark):
     assert url_filter.filter_urls(pages, outcomes.limit(0)).where("verdict = 'block'").count() == 2
 
 
+def test_pipeline_drops_copies_that_are_80_percent_alike(spark, docs_of):
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(104)]
+    edited = [*words[:30], "x", *words[31:70], "y", *words[71:]]  # 90 of 110 windows of five words are shared
+    other = [*words[:20], "x", *words[21:50], "y", *words[51:80], "z", *words[81:]]  # 85 of 115
+    for text, left in ((edited, [0]), (other, [0, 1])):
+        docs = docs_of([" ".join(words), " ".join(text)])
+        assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()) == left
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_dir):
     import corpus_pipeline
 

@@ -1,15 +1,12 @@
 """Documents that quote benchmark items, word for word or with a few edits.
 
-Edit distance is hard to index, Hamming distance is not. The CGK embedding
-turns one into the other: a walk reads a window of words, and at each step a
-random bit of the current word decides whether it moves on. Two windows a few
-edits apart soon walk in step again, so their walks agree in most places.
-Several samples of a few places each then serve as keys: windows that agree in
-one of them are candidates. Candidates are confirmed by exact edit distance.
-
-Items contribute windows too, so a quote is found if any stretch of it survives.
+An edit changes one place of an item. So if an item is cut into one piece more
+than the edits it may have, every quote of it holds a piece word for word. The
+hashes of these pieces serve as keys: all quotes within the allowed distance are
+candidates, whatever their edits. Candidates are confirmed by exact edit distance.
+
 Item keys are folded into a filter of fixed size that every task holds; a
-document only moves the surroundings of windows that pass it.
+document only moves the surroundings of pieces that pass it.
 """
 
 import numpy as np
@@ -19,43 +16,25 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.text_arrays import mix, text_bytes, word_bounds, word_hashes
 
-WINDOW = 12
-WALKS, SAMPLES, PLACES = 2, 3, 6
 FILTER_BITS = 1 << 26
 #: Bytes of text that are searched at once; short texts would cost a call each.
 GROUP_BYTES = 1 << 18
 
-_RNG = np.random.default_rng(97)
-_WALK_SEEDS = _RNG.integers(0, 2**63, WALKS, dtype=np.uint64)
-_CHOSEN = {
-    w: [[np.sort(_RNG.choice(2 * w, min(PLACES, 2 * w), replace=False)) for _ in range(SAMPLES)] for _ in range(WALKS)]
-    for w in range(1, WINDOW + 1)
-}
-
 
 def window_keys(words: np.ndarray, width: int) -> np.ndarray:
-    """Keys of every window of ``width`` words: one row per sample."""
-    n = len(words) - width + 1
-    if n <= 0:
-        return np.zeros((WALKS * SAMPLES, 0), np.uint64)
-    out, end = [], np.arange(width, n + width)
-    padded = np.append(words, np.uint64(0))
-    for walk, seed in enumerate(_WALK_SEEDS):
-        bits = mix(padded ^ seed)
-        chosen = _CHOSEN[width][walk]
-        keys = [np.full(n, width * 64 + walk * SAMPLES + k, np.uint64) for k in range(SAMPLES)]
-        at = end - width
-        for step in range(max(c[-1] for c in chosen) + 1):
-            read = [k for k in range(SAMPLES) if step in chosen[k]]
-            if read:
-                symbol = np.where(at < end, padded.take(at), np.uint64(0))
-                for k in read:
-                    keys[k] = keys[k] * np.uint64(0x9E3779B97F4A7C15) + symbol
-            moves = (bits >> np.uint64(step)).astype(np.uint8) & np.uint8(1)
-            moves[-1] = 0  # nothing lies beyond the last word
-            at += moves.take(at)
-        out += [mix(k) for k in keys]
-    return np.stack(out)
+    """The key of every window of ``width`` words."""
+    n = max(0, len(words) - width + 1)
+    out = np.full(n, width, np.uint64)
+    for k in range(width):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n]
+    return mix(out)
+
+
+def item_pieces(n_words: int, edits: float) -> list[tuple[int, int]]:
+    """Start and width of the pieces of an item: one more than its words may have edits."""
+    n = min(n_words, int(edits * n_words + 1e-9) + 1)
+    cuts = [n_words * k // n for k in range(n + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
 def edit_distance_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
@@ -71,8 +50,8 @@ def edit_distance_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]
     return int(row[end]), end
 
 
-def _item_tables(items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Words of every item, and its window keys."""
+def _item_tables(items: DataFrame, edits: float) -> tuple[DataFrame, DataFrame]:
+    """Words of every item, and the width and key of its pieces."""
 
     def read(batches):
         for batch in batches:
@@ -83,22 +62,19 @@ def _item_tables(items: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def index(batches):
         for batch in batches:
-            ids, keys = [], []
+            found = []
             for i, words in zip(batch.column("item_id").to_pylist(), batch.column("item_words")):
                 words = words.values.to_numpy().view(np.uint64)
-                found = window_keys(words, min(WINDOW, len(words)))
-                # Every fourth window and the last: documents contribute all of theirs.
-                found = found[:, np.unique(np.r_[0 : found.shape[1] : 4, found.shape[1] - 1])].ravel()
-                ids += [i] * len(found)
-                keys.append(found.view(np.int64))
+                for start, width in item_pieces(len(words), edits):
+                    found.append((i, width, window_keys(words[start : start + width], width).view(np.int64)[0]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.concatenate(keys) if keys else [], pa.int64())],
-                names=["item_id", "key"],
+                [pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int64()))],
+                names=["item_id", "width", "key"],
             )
 
     named = items.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").where("item_id is not null")
     words = named.mapInArrow(read, "item_id long, item_words array<long>").where(F.size("item_words") > 0)
-    return words, words.mapInArrow(index, "item_id long, key long").distinct()
+    return words, words.mapInArrow(index, "item_id long, width int, key long").distinct()
 
 
 def _filter_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +92,9 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
     and items match nothing, rows without an id are left out.
     """
     spark = docs.sparkSession
-    words, keys = _item_tables(items)
-    sizes = words.agg(F.collect_set(F.least(F.size("item_words"), F.lit(WINDOW))), F.max(F.size("item_words"))).first()
-    widths, longest = sorted(sizes[0]), sizes[1] or 0
+    words, keys = _item_tables(items, edits)
+    widths = sorted(keys.agg(F.collect_set("width")).first()[0])
+    longest = words.agg(F.max(F.size("item_words"))).first()[0] or 0
     bits = F.explode(F.array(F.pmod("key", F.lit(FILTER_BITS)), F.pmod(F.shiftrightunsigned("key", 32), F.lit(FILTER_BITS))))
     cells = keys.select(bits.alias("at")).groupBy(F.expr("at div 32").alias("cell"))
     held = np.zeros(FILTER_BITS // 32, np.uint32)
@@ -138,15 +114,15 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
         edges = np.searchsorted(word_bounds(data)[0], offsets)
         hits, at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for width in widths:
-            for k in window_keys(all_words, width):
-                first, second = _filter_bits(k)
-                near = np.flatnonzero(passes(first))
-                near = near[passes(second[near])]
-                # A window lies within one text.
-                text = np.searchsorted(edges, near, side="right")
-                near = near[near + width <= edges[text]]
-                hits.append(k[near])
-                at.append(near)
+            k = window_keys(all_words, width)
+            first, second = _filter_bits(k)
+            near = np.flatnonzero(passes(first))
+            near = near[passes(second[near])]
+            # A window lies within one text.
+            text = np.searchsorted(edges, near, side="right")
+            near = near[near + width <= edges[text]]
+            hits.append(k[near])
+            at.append(near)
         hits, at = np.concatenate(hits), np.concatenate(at)
         order = np.argsort(at, kind="stable")
         hits, at = hits[order], at[order]
@@ -156,7 +132,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
         for part in np.split(np.arange(len(at)), cuts) if len(at) else []:
             start, end = edges[text[part[0]]], edges[text[part[0]] + 1]
             low = max(start, at[part[0]] - reach)
-            region = all_words[low : min(end, at[part[-1]] + reach + WINDOW)]
+            region = all_words[low : min(end, at[part[-1]] + reach + widths[-1])]
             yield ids[text[part[0]]], low - start, region.view(np.int64), np.unique(hits[part]).view(np.int64)
 
     def search(batches):
@@ -191,7 +167,7 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
     texts = docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").where("doc_id is not null")
     regions = texts.mapInArrow(search, "doc_id long, start long, region array<long>, keys array<long>")
     # Items met in a region, before its words are copied for each of them.
-    met = regions.withColumn("key", F.explode("keys")).drop("keys").join(keys, "key").drop("key")
+    met = regions.withColumn("key", F.explode("keys")).drop("keys").join(keys.drop("width"), "key").drop("key")
     pairs = met.groupBy("doc_id", "start", "item_id").agg(F.first("region").alias("region")).join(words, "item_id")
     checked = pairs.select("doc_id", "item_id", "item_words", "region").mapInArrow(
         verify, "doc_id long, item_id long, distance long, item_words long"

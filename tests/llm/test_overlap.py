@@ -109,3 +109,21 @@ def test_benchmark_items_are_found_despite_edits(spark, docs_of):
     assert got <= want and len(rows) == len(got)
     assert len(got) >= 0.95 * len(want) and {x for x in want if x[2] <= 1} <= got
     assert decontamination.find_benchmark_text(docs_of(texts), table.limit(0)).count() == 0
+
+
+def test_every_quote_at_the_allowed_distance_is_found(spark, docs_of):
+    rng = random.Random(37)
+    filler = lambda n: [f"t{rng.randint(0, 3000)}" for _ in range(n)]
+    items = [[f"i{n}-{k}" for k in range(n)] for n in range(1, 61)]
+    texts, want = [], set()
+    for i, item in enumerate(items):
+        for _ in range(5):
+            quoted = list(item)
+            for k in sorted(rng.sample(range(len(item)), len(item) // 5), reverse=True):
+                quoted[k : k + 1] = rng.choice([["changed"], [], [item[k], "added"]])
+            want.add((len(texts), i))
+            texts.append(" ".join([*filler(20), *quoted, *filler(20)]))
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_benchmark_text(docs_of(texts), table).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == want and len(rows) == len(want)
+    assert all(r.distance <= r.item_words // 5 for r in rows)

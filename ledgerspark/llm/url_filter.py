@@ -6,7 +6,8 @@ share of good pages, which is shrunk towards its registered domain, the domain
 towards its suffix, and the suffix towards all pages. How strongly, follows
 from how much hosts, domains and suffixes differ (empirical Bayes with
 beta-binomial priors). A url is blocked when even the upper bound of its host's
-posterior share stays below ``min_good``.
+posterior share stays below ``min_good``. A host without labelled pages is judged
+by its registered domain, or else its suffix, or else all pages.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -77,8 +78,8 @@ def _strength(children: DataFrame) -> float:
     return min(max(within / between - 1, 1.0), 1000.0) if between > 0 and within > 0 else 1000.0
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
-    """Posterior share of good pages per host: ``host, domain, suffix, n, mean, upper``.
+def reputations(outcomes: DataFrame, z: float = 1.645) -> tuple[dict[str, DataFrame], tuple[float, float]]:
+    """Posterior share of good pages, ``mean`` and ``upper``, by ``host``, ``domain`` and ``suffix``, and of all pages.
 
     ``outcomes`` has one row per labelled page: ``host`` and ``good`` (0 or 1);
     rows with a null in either are left out. Counts are added up per host before
@@ -91,7 +92,8 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     )
     total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = (total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5
-    prior, above = F.lit(overall), None
+    upper = overall + z * (overall * (1 - overall) / ((total["n"] or 0) + 3)) ** 0.5
+    prior, above, levels = F.lit(overall), None, {}
     for level in ("suffix", "domain", "host"):
         keys = ["suffix", "domain", "host"][: ["suffix", "domain", "host"].index(level) + 1]
         rows = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -101,7 +103,21 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
         mean = a / (a + b)
         rows = rows.withColumns({"mean": mean, "upper": mean + z * F.sqrt(mean * (1 - mean) / (a + b + 1))})
         above = rows.select(*keys, F.col("mean").alias("prior"))
-    return rows.select("host", "domain", "suffix", "n", "mean", "upper")
+        levels[level] = rows.select(level, "mean", "upper")
+    return levels, (overall, upper)
+
+
+def host_reputation(hosts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """``host, mean, upper`` of each distinct ``host``, from the narrowest level with labelled pages."""
+    levels, (mean, upper) = reputations(outcomes)
+    found, means, uppers = with_domain(hosts.select("host").distinct()), [], []
+    for level in ("host", "domain", "suffix"):
+        found = found.join(levels[level].toDF(level, f"{level}_mean", f"{level}_upper"), level, "left")
+        means.append(f"{level}_mean")
+        uppers.append(f"{level}_upper")
+    return found.select(
+        "host", F.coalesce(*means, F.lit(mean)).alias("mean"), F.coalesce(*uppers, F.lit(upper)).alias("upper")
+    )
 
 
 def filter_urls(
@@ -110,11 +126,11 @@ def filter_urls(
     """``page_id, host, path, rule, verdict, good_share`` of every page.
 
     ``pages`` needs ``page_id`` and ``url``. A url without ``://`` (or null) has
-    an empty host and path and fits no rule. Hosts without labelled pages, the
-    empty one included, are allowed: nothing is held against them.
+    an empty host and path and fits no rule. ``good_share`` is that of the host,
+    or of what it is judged by.
     """
-    known = host_reputation(outcomes).select("host", F.col("mean").alias("good_share"), "upper")
     judged = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    known = host_reputation(judged, outcomes).withColumnRenamed("mean", "good_share")
     hit = matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules)
     by_host = F.when(F.col("upper") < min_good, "block").otherwise("allow")
     return (

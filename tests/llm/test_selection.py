@@ -68,13 +68,24 @@ def test_url_rules_and_reputation(spark):
         ("a.net", "/x", "net/", "block"), ("www.example.net", "/en/1", "example.net/en/", "allow"),
         ("example.com", "/de/", "example.com/de/", "block"), ("x.org", "/fr/2", "org/fr/", "allow"), ("x.org", "/frx", None, "allow"),
         ("net", "", None, "allow"), ("", "", None, "allow"), ("", "", None, "allow"), ("bad.info", "/1", None, "block"),
-        ("new.bad.info", "/1", None, "allow"), ("good.info", "", None, "allow"), ("mynet", "/", None, "allow"),
+        ("new.bad.info", "/1", None, "block"), ("good.info", "", None, "allow"), ("mynet", "/", None, "allow"),
     ]
-    share = {r.host: r["mean"] for r in url_filter.host_reputation(outcomes).collect()}
+    share = {r.host: r["mean"] for r in url_filter.host_reputation(outcomes, outcomes).collect()}
     assert 0.5 < share["fine.info"] < share["good.info"] and share["bad.info"] < 0.1
     assert url_filter.filter_urls(pages, outcomes.limit(0)).where("verdict = 'block'").count() == 2
 
 
+def test_hosts_without_labels_are_judged_by_domain_then_suffix_then_all(spark):
+    seen = [(f"h{i}.bad.info", 0) for i in range(60)] + [(f"h{i}.good.info", 1) for i in range(200)]
+    seen += [(f"d{i}.zip", 0) for i in range(60)]
+    outcomes = spark.createDataFrame(seen, "host string, good int")
+    hosts = ["new.bad.info", "new.good.info", "new.zip", "new.other"]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    rows = {r.host: r for r in url_filter.filter_urls(pages, outcomes, rules={}).collect()}
+    assert [rows[h].verdict for h in hosts] == ["block", "allow", "block", "allow"]
+    assert abs(rows["new.other"].good_share - 201 / 322) < 1e-9
+
+
 def test_pipeline_drops_copies_that_are_80_percent_alike(spark, docs_of):
     import corpus_pipeline
 

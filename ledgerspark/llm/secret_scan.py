@@ -22,13 +22,6 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-#: Least bits per character of a window, by the characters the string is made of.
-CLASSES = [
-    ("digits", re.compile(r"[0-9]+"), 3.1),
-    ("hex", re.compile(r"[0-9A-Fa-f]+"), 3.2),
-    ("base32", re.compile(r"[A-Z0-9=]+"), 3.7),
-    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
-]
 #: Strings that look random but are no secrets.
 ALLOWED = [
     re.compile(r"[A-Za-z]+"),  # words, however long
@@ -38,6 +31,8 @@ ALLOWED = [
     re.compile(r"([A-Za-z]*[/_=+-])*[A-Za-z]*[0-9]{0,4}"),  # paths and names made of words
 ]
 WINDOW = 20
+#: Share of random strings of one window that fall below their class's limit.
+MISSED = 0.01
 
 
 def _terms(window: int) -> list[float]:
@@ -63,6 +58,23 @@ def peak_entropy(text: str, window: int = WINDOW) -> float:
     return most
 
 
+def random_entropy(symbols: int, share: float = MISSED, window: int = WINDOW, draws: int = 20_000) -> float:
+    """The entropy that all but ``share`` of random strings of ``window`` characters reach."""
+    drawn = np.random.default_rng(symbols).integers(0, symbols, (draws, window))
+    counts = np.stack([(drawn == s).sum(axis=1) for s in range(symbols)])
+    # Equal counts may add up to slightly different sums.
+    return float(np.quantile(np.array(_terms(window))[counts].sum(axis=0), share, method="lower")) - 1e-9
+
+
+#: Least bits per character of a window, by the characters the string is made of.
+CLASSES = [
+    ("digits", re.compile(r"[0-9]+"), random_entropy(10)),
+    ("hex", re.compile(r"[0-9A-Fa-f]+"), random_entropy(16)),
+    ("base32", re.compile(r"[A-Z0-9=]+"), random_entropy(32)),
+    ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), random_entropy(64)),
+]
+
+
 def _looks_random(text: str) -> bool:
     if any(p.fullmatch(text) for p in ALLOWED):
         return False

@@ -134,6 +134,22 @@ def test_secrets_match_their_forms(docs_of):
     assert not rows[10].spans and not rows[11].spans
 
 
+def test_random_keys_of_one_window_are_found():
+    # The keys are made up for the test.
+    rng = random.Random(41)
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    forms = {
+        "temporary key id": lambda: "ASIA" + "".join(rng.choices(upper + digits, k=16)),
+        "base32": lambda: "".join(rng.choices(upper + "234567", k=20)),
+        "base64": lambda: "".join(rng.choices(upper + lower + digits + "+/", k=20)),
+        "upper-case hex": lambda: "".join(rng.choices("ABCDEF" + digits, k=20)),
+    }
+    for name, make in forms.items():
+        keys = [k for k in (make() for _ in range(2000)) if not any(p.fullmatch(k) for p in secret_scan.ALLOWED)]
+        found = sum(bool(secret_scan.find_secrets(f"key {k} end")) for k in keys)
+        assert found >= 0.97 * len(keys) and len(keys) > 1800, (name, found, len(keys))
+
+
 def test_entropy_of_a_sliding_window_matches_its_definition():
     import math
 

@@ -55,6 +55,25 @@ def test_unreadable_pdfs_raise(content):
         pdf_pages(content)
 
 
+def _one_page(contents: bytes, *streams: bytes) -> bytes:
+    out = b"%PDF-1.4\n1 0 obj\n<< /Type /Catalog /Pages 2 0 R >>\nendobj\n2 0 obj\n<< /Type /Pages /Kids [3 0 R] /Count 1 >>\nendobj\n"
+    out += b"3 0 obj\n<< /Type /Page /Contents " + contents + b" >>\nendobj\n9 0 obj\n[4 0 R 5 0 R]\nendobj\n"
+    for i, stream in enumerate(streams):
+        out += b"%d 0 obj\n<< /Length %d >>\nstream\n%s\nendstream\nendobj\n" % (i + 4, len(stream), stream)
+    return out
+
+
+@pytest.mark.parametrize("contents", [b"[4 0 R 5 0 R]", b"9 0 R"])
+def test_all_streams_of_a_page_are_read(contents):
+    assert pdf_pages(_one_page(contents, b"BT (PIX ANA 1,00) Tj ET", b"BT (it's \\(2\\) 'TJ') Tj ET")) == ["PIX ANA 1,00\nit's (2) 'TJ'"]
+
+
+@pytest.mark.parametrize("shown", [b"[(PIX) -250 (ANA)] TJ", b"<504958> Tj", b"(PIX) '", b'0 0 (PIX) "', b"(PIX (ANA)) Tj"])
+def test_text_printed_in_another_way_raises(shown):
+    with pytest.raises(ValueError):
+        pdf_pages(_one_page(b"4 0 R", b"BT (SALDO) Tj " + shown + b" ET"))
+
+
 @pytest.mark.parametrize("fmt, end", [("text", "txt"), ("pdf", "PDF")])
 def test_scan_gives_pages_and_names_as_in_the_folder(spark, fmt, end):
     landing = _local(scratch_path(spark, "landing"))

@@ -13,4 +13,7 @@ as a DataFrame transformation; ``jobs`` applies them to the tables of a folder.
 * ``licenses``         licence notices found by word-bigram overlap
 * ``url_filter``       host rules and host reputation
 * ``secret_scan``      credentials found by pattern and by entropy
+* ``clusters``         embeddings assigned to exact integer centroids
+* ``prefix_trie``      opening turns that conversations share
+* ``language_model``   how likely a model of bytes finds each text
 """

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import (
+    clusters,
     decontamination,
     language_id,
+    language_model,
     licenses,
     mixing,
     near_duplicates,
@@ -119,3 +121,25 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_text", 256).alias("kept_sha256"),
     )
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every complete embedding, with the distances to the centroids added up."""
+    found = clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely two language models find each document.
+
+    A seventh of the documents, those whose id has a CRC-32 with remainder 2 by 7,
+    is held out: the models learn from all the others.
+    """
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_bytes", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )

@@ -8,13 +8,21 @@ so odd words count as well as ordinary words in an odd order. Text that reads
 like the corpus at large scores near 0; text full of n-grams that trusted
 documents avoid scores below.
 
-Only built-in functions are used. Scoring is narrow: no shuffle moves a text.
+Only built-in functions are used. Counting and scoring are narrow: no shuffle
+moves a text.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.scratch import Scratch
+
+#: Buckets that n-grams are hashed into, however large the corpus is: a document
+#: gets the same n-grams, and the model the same size, in every corpus.
+BUCKETS = 1 << 18
+#: Trusted documents that teach the target side: about so many at most, chosen by a hash of their id.
+TRUSTED_DOCUMENTS = 100_000
+
 #: Characters that separate words.
 WORD_BREAKS = " \t\n\x0b\x0c\r"
 SYMBOLS = r"[#*$%&|<>]"
@@ -25,12 +33,15 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def repeated_words(words: Column, width: int = 5) -> Column:
-    """How many words lie in a ``width``-word window that occurs twice or more."""
+def word_windows(hashes: Column, width: int = 5) -> Column:
+    """A hash for each window of ``width`` words, from the words' hashes."""
+    following = lambda i: [F.get(hashes, i + k) for k in range(1, width)]
+    starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+    return F.transform(starts, lambda x, i: F.xxhash64(x, *following(i)))
 
-    def windows(w):
-        shifted = [F.slice(w, k + 1, F.size(w) - width + 1) for k in range(width)]
-        return F.transform(F.arrays_zip(*shifted), lambda x: F.xxhash64(x))
+
+def repeated_words(windows: Column, width: int = 5) -> Column:
+    """How many words lie in a window that occurs twice or more, from the result of ``word_windows``."""
 
     def repeated_starts(s):  # s: (window, start), sorted, so equal windows are neighbours
         starts = F.transform(
@@ -42,13 +53,9 @@ def repeated_words(words: Column, width: int = 5) -> Column:
         spans = F.transform(starts, lambda i, k: F.least(F.lit(width), F.coalesce(F.get(starts, k + 1) - i, F.lit(width))))
         return F.aggregate(spans, F.lit(0), lambda a, n: a + n)
 
-    def count(g):
-        pairs = F.transform(g, lambda x, i: F.struct(x.alias("g"), i.alias("i")))
-        return F.when(
-            F.size(F.array_distinct(g)) < F.size(g), let(let(F.array_sort(pairs), repeated_starts), covered)
-        ).otherwise(0)
-
-    return F.when(F.size(words) > width, let(let(words, windows), count)).otherwise(0).cast("long")
+    pairs = F.transform(windows, lambda x, i: F.struct(x.alias("g"), i.alias("i")))
+    count = let(let(F.array_sort(pairs), repeated_starts), covered)
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0).cast("long")
 
 
 def split_words(text: Column) -> Column:
@@ -56,48 +63,63 @@ def split_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{WORD_BREAKS}]+"))
 
 
-def ngram_buckets(words: Column, buckets: int, of_ngram=lambda word, pair: F.array(word, pair)) -> Column:
-    """``of_ngram`` of the buckets of each word and of its pair with the next; the last word's pair is null."""
-    bucket = lambda x: F.pmod(x, F.lit(buckets)).cast("int")
-    pair = lambda x, following: F.shiftleft(x, 1).bitwiseXOR(following)
-    return let(
-        F.transform(words, lambda w: F.xxhash64(w)),
-        lambda h: F.transform(h, lambda x, i: of_ngram(bucket(x), bucket(pair(x, F.get(h, i + 1))))),
-    )
+def _bucket(hashed: Column, buckets: int) -> Column:
+    return F.pmod(hashed, F.lit(buckets)).cast("int")
+
+
+def _pair(first: Column, second: Column) -> Column:
+    """Hash of two neighbouring words from the words' hashes."""
+    return F.shiftleft(first, 1).bitwiseXOR(second)
 
 
-def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int | None = None) -> list[float]:
-    """Log ratio of trusted to corpus frequency for each n-gram bucket.
+def ngram_buckets(hashes: Column, buckets: int) -> Column:
+    """The buckets of all words, then of all pairs of neighbours (null for the last word), from the words' hashes."""
+    pairs = F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda x, following: _bucket(_pair(x, following), buckets))
+    return F.concat(F.transform(hashes, lambda x: _bucket(x, buckets)), pairs)
 
-    The corpus side counts every document of ``docs`` (``doc_id``, ``text``), the
-    trusted side every one whose id ``trusted`` lists. Without trusted or other
-    text, every ratio is 0. Unless ``buckets`` is given, their number grows with
-    the square root of the number of documents, about as a vocabulary does.
+
+def fit_ratio(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most: int = TRUSTED_DOCUMENTS) -> DataFrame:
+    """One row, ``ratios``: the log ratio of trusted to corpus frequency for each n-gram bucket.
+
+    The corpus side counts every document of ``docs`` (``doc_id``, ``text``). The
+    trusted side counts those whose id ``trusted`` lists; if it lists more than
+    ``most``, about that many. Their ids are broadcast, so no text is moved, and
+    what each task sends on is bounded by ``buckets``. Without trusted or other
+    text, every ratio is 0. The row is written to the shared checkpoint folder.
     """
-    if buckets is None:
-        buckets = 1 << max(14, int(1024 * docs.count() ** 0.5).bit_length())
-    chosen = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("is_trusted", F.lit(1))
-    counts = (
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
+    share = most / max(1, ids.count())
+    if share < 1:
+        ids = ids.where(F.xxhash64(F.lit(3), F.col("doc_id")) / F.lit(2.0**64) + 0.5 < share)
+    words = split_words(F.col("text"))
+    grams = (
         docs.select("doc_id", "text")
-        .join(chosen, "doc_id", "left")
-        .select("is_trusted", F.explode(F.flatten(ngram_buckets(split_words(F.col("text")), buckets))).alias("bucket"))
+        .join(F.broadcast(ids.withColumn("is_trusted", F.lit(1))), "doc_id", "left")
+        .select("is_trusted", words.alias("words"))
+        .select("is_trusted", F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("word", "following"))
+        .select("is_trusted", F.xxhash64("word").alias("word"), F.when(F.col("following").isNotNull(), F.xxhash64("following")).alias("following"))
+        .select("is_trusted", F.explode(F.array(_bucket(F.col("word"), buckets), _bucket(_pair(F.col("word"), F.col("following")), buckets))).alias("bucket"))
         .where("bucket is not null")
         .groupBy("bucket")
         .agg(F.count("*").alias("corpus"), F.count("is_trusted").alias("trusted"))
-        .toArrow()
-    )
-    at, corpus, good = (counts.column(c).to_numpy() for c in ("bucket", "corpus", "trusted"))
-    ratios = np.zeros(buckets)
-    if good.sum():
-        # Smoothing adds one n-gram at the corpus rate, so rare buckets stay near 0.
-        ratios[at] = np.log((good + 1) / (corpus / corpus.sum() * good.sum() + 1))
-    return ratios.round(4).tolist()
+    )
+    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("corpus"), F.lit(0).alias("trusted"))
+    counts = grams.union(every).groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("trusted").alias("trusted"))
+    # Smoothing adds one n-gram at the corpus rate, so rare buckets stay near 0.
+    ratio = lambda c: F.log((c["trusted"] + 1) / (c["corpus"] / F.col("all") * F.col("good") + 1))
+    fitted = counts.agg(
+        F.sum("corpus").alias("all"), F.sum("trusted").alias("good"), F.collect_list(F.struct("bucket", "corpus", "trusted")).alias("counts"),
+    ).select(
+        F.transform(F.array_sort("counts"), lambda c: F.when(F.col("good") > 0, ratio(c)).otherwise(0.0)).alias("ratios")
+    )
+    return Scratch(docs.sparkSession, "quality").keep(fitted, "ratios")
 
 
-def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.25) -> DataFrame:
+def judge(docs: DataFrame, ratios: DataFrame, threshold: float = -0.25) -> DataFrame:
     """Counts, score and verdict of every document, as ``doc`` and ``quality``.
 
-    ``docs`` needs ``text``; ``doc`` is the whole input row. ``quality`` holds
+    ``docs`` needs ``text``; ``doc`` is the whole input row; ``ratios`` is what
+    ``fit_ratio`` returned. ``quality`` holds
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``score``, ``base_failed`` and ``kept``. A document
     fails the base rules with under 10 words, or when over a fifth of its words
@@ -107,11 +129,9 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.25) -> Dat
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     has_word = f"[^{WORD_BREAKS}]"
-    # A literal the optimizer folds once; lambdas then index it by bucket.
-    weights = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-
-    weight = lambda word, pair: F.get(weights, word) + F.coalesce(F.get(weights, pair), F.lit(0.0))
-    total = F.aggregate(ngram_buckets(F.col("words"), len(ratios), weight), F.lit(0.0), lambda a, w: a + w)
+    buckets = ratios.select(F.size("ratios")).first()[0]
+    weigh = lambda total, at: total + F.coalesce(F.get("ratios", at), F.lit(0.0))
+    total = F.aggregate(ngram_buckets(F.col("hashes"), buckets), F.lit(0.0), weigh)
 
     parts = docs.select(
         F.struct("*").alias("doc"),
@@ -119,15 +139,24 @@ def judge(docs: DataFrame, ratios: list[float], threshold: float = -0.25) -> Dat
         split_words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike(has_word)).alias("lines"),
     )
-    measured = parts.select(
+    hashed = parts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+    hashed = hashed.withColumn("windows", word_windows(F.col("hashes")))
+    counted = hashed.select(
         "doc",
+        "hashes",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.size(F.regexp_extract_all("text", F.lit(SYMBOLS), F.lit(0))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("words")).alias("n_repeat_words"),
-        (total / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("score"),
+        repeated_words(F.col("windows")).alias("n_repeat_words"),
+        ratios.scalar().alias("ratios"),
     )
+    # As only the score names the ratios, the optimizer puts the subquery in their
+    # place: each task then holds them once, and neither rows nor the plan's text carry them.
+    measured = counted.select(
+        "doc", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (total / F.greatest(2 * F.size("hashes") - 1, F.lit(1))).alias("score"),
+    )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.select(
         "doc",

@@ -1,10 +1,13 @@
 """Quality counts, language prediction, licence notices and secrets."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from ledgerspark.llm import language_id, licenses, quality, secret_scan
 
 BREAKS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -24,12 +27,13 @@ def brute_counts(text):
     )
 
 
-def test_quality_counts_match_a_plain_count(docs_of):
+def test_quality_counts_match_a_plain_count(spark, docs_of):
     rng = random.Random(3)
     texts = [None, "", " \n\t ", "one", "a b c d e", "a b c d e a b c d e", "x\n\nx\n y\nx", "é\u00a0ü #1 <b>\x0b|", CLEAN]
     texts += [" ".join(rng.choices("abc", k=rng.randint(1, 40))) for _ in range(40)]
     texts += ["\n".join(rng.choices(["to be", "or not", ""], k=8)) for _ in range(10)] + ["w " * 30_000]
-    judged = quality.judge(docs_of(texts), [0.0] * 16).select("doc.doc_id", "quality.*").collect()
+    even = spark.createDataFrame([([0.0] * 16,)], "ratios array<double>")
+    judged = quality.judge(docs_of(texts), even).select("doc.doc_id", "quality.*").collect()
     assert len(judged) == len(texts)
     for r in judged:
         got = (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words, r.base_failed)
@@ -46,7 +50,27 @@ def test_quality_score_rejects_what_trusted_text_never_has(spark, docs_of):
     ratios = quality.fit_ratio(docs, trusted, buckets=1 << 10)
     kept = {r[0] for r in quality.judge(docs, ratios).where("quality.kept").select("doc.doc_id").collect()}
     assert kept == set(range(60))
-    assert set(quality.fit_ratio(docs.limit(0), trusted, buckets=8)) == {0.0}
+    assert quality.fit_ratio(docs.limit(0), trusted, buckets=8).first().ratios == [0.0] * 8
+    assert quality.judge(docs.limit(0), ratios).count() == 0
+
+
+def test_quality_ratio_is_the_log_of_trusted_to_corpus_counts(spark, docs_of):
+    texts = ["a b a c", "b c", None, "", "a d b"]
+    counts = [quality.fit_ratio(docs_of(texts), spark.createDataFrame([(i,) for i in ids], "doc_id long"), 1 << 16) for ids in ([0, 4], [])]
+    hashed = docs_of(texts).selectExpr("doc_id", "transform(split(text, ' '), w -> xxhash64(w)) h").where("doc_id in (0, 1, 4)")
+    grams = {r[0]: r[1] for r in hashed.select("doc_id", quality.ngram_buckets(F.col("h"), 1 << 16)).collect()}
+    corpus = Counter(x for g in grams.values() for x in g if x is not None)
+    good = Counter(x for i in (0, 4) for x in grams[i] if x is not None)
+    want = {x: math.log((good[x] + 1) / (n / sum(corpus.values()) * sum(good.values()) + 1)) for x, n in corpus.items()}
+    got = counts[0].first().ratios
+    assert sum(corpus.values()) == 7 + 3 + 5 and all(abs(got[x] - r) < 1e-12 for x, r in want.items())
+    assert sum(map(bool, got)) <= len(want) and not any(counts[1].first().ratios)
+
+
+def test_quality_ratios_stay_out_of_rows_and_plan_text(docs_of, spark):
+    ratios = quality.fit_ratio(docs_of(["a b"]), spark.createDataFrame([(0,)], "doc_id long"), buckets=64)
+    plan = quality.judge(docs_of(["a b"]), ratios)._jdf.queryExecution().optimizedPlan().toString()
+    assert "scalar-subquery" in plan and " AS ratios" not in plan.split("scalar-subquery")[0]
 
 
 def test_quality_score_rejects_junk_of_ordinary_words(spark, docs_of):
@@ -151,8 +175,6 @@ def test_random_keys_of_one_window_are_found():
 
 
 def test_entropy_of_a_sliding_window_matches_its_definition():
-    import math
-
     rng = random.Random(11)
     text = "".join(rng.choices("abcdef0123", k=60))
     windows = [Counter(text[i : i + 20]) for i in range(41)]

@@ -142,15 +142,22 @@ def _running(rows: DataFrame, block: Column, order: list, values: dict[str, Colu
     return out.drop("_conv", "_of", "_block", *[f"_{n}{x}" for n in values for x in ("", "_before")])
 
 
+def _texts(turns: DataFrame) -> DataFrame:
+    return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
+
+
+def _numbered(rows: DataFrame, *content: str) -> DataFrame:
+    order = [F.col("turn").asc_nulls_first(), *content]
+    numbered = _running(rows, F.expr(f"turn div {TURN_BLOCK}"), order, {"at": F.lit(1).cast("long")})
+    return numbered.withColumnRenamed("at_all", "turns").drop("turn")
+
+
 def number_turns(turns: DataFrame) -> DataFrame:
     """``conv_id, at, turns, role, text``: each turn's place in its conversation, from 1, and the number of all.
 
     Turns go by ``turn``, null first, equal ones by role and text; a null role or text is an empty one.
     """
-    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")])
-    order = [F.col("turn").asc_nulls_first(), "role", "text"]
-    numbered = _running(rows, F.expr(f"turn div {TURN_BLOCK}"), order, {"at": F.lit(1).cast("long")})
-    return numbered.select("conv_id", "at", F.col("at_all").alias("turns"), "role", "text")
+    return _numbered(_texts(turns), "role", "text").select("conv_id", "at", "turns", "role", "text")
 
 
 def _key(depth: Column, sums: list[Column]) -> Column:
@@ -159,15 +166,18 @@ def _key(depth: Column, sums: list[Column]) -> Column:
 
 def _steps(turns: DataFrame, ids: DataFrame) -> DataFrame:
     """Each conversation's nodes from the root down: ``conv_id, depth, key, parent, bytes, ends``."""
-    # Every turn is hashed with its place; sums of such hashes then tell sequences apart.
-    term = lambda seed: F.xxhash64(F.lit(seed), "depth", "role", "text").cast("decimal(20,0)")
-    rows = number_turns(turns).withColumnRenamed("at", "depth")
+    # Two hashes stand for a turn from here on, so no text is moved. Hashed again with
+    # the turn's place and added up, they tell sequences apart.
+    content = [F.xxhash64(F.lit(seed), "role", "text").alias(f"hash_{seed}") for seed in (1, 2)]
+    rows = _texts(turns).select("conv_id", "turn", *content, F.octet_length("text").cast("long").alias("bytes"))
+    term = lambda seed: F.xxhash64("depth", f"hash_{seed}").cast("decimal(20,0)")
+    rows = _numbered(rows, "hash_1", "hash_2").withColumnRenamed("at", "depth")
     rows = _running(rows, F.expr(f"(depth - 1) div {TURN_BLOCK}"), ["depth"], {"one": term(1), "two": term(2)})
     sums = [F.col("one"), F.col("two")]
     below = rows.select(
         "conv_id", "depth", _key(F.col("depth"), sums).alias("key"),
         _key(F.col("depth") - 1, [sums[0] - term(1), sums[1] - term(2)]).alias("parent"),
-        F.octet_length("text").cast("long").alias("bytes"), (F.col("depth") == F.col("turns")).alias("ends"),
+        "bytes", (F.col("depth") == F.col("turns")).alias("ends"),
     )
     nothing = F.lit(0).cast("decimal(31,0)")
     with_turns = below.where("depth = 1").select("conv_id", F.lit(False).alias("ends"))
@@ -258,8 +268,9 @@ def _end_digests(steps: DataFrame) -> DataFrame:
 def build_trie(turns: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """One row per node: what its members share and what sharing it saves.
 
-    ``turns`` has ``conv_id, turn, role, text``, ordered as by ``number_turns``;
-    other columns are not read, rows without ``conv_id`` are left out, and repeated
+    ``turns`` has ``conv_id, turn, role, text``. Turns go by ``turn``, null first,
+    equal ones in a fixed order of their content; a null role or text is an empty
+    one. Other columns are not read, rows without ``conv_id`` are left out, and repeated
     rows are turns of their own. ``ids`` may name conversations without any turn,
     which belong to the root alone. Without conversations there are no rows.
 

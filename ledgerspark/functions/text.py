@@ -74,16 +74,17 @@ def direction_of(amount) -> Column:
     return F.when(_col(amount) > 0, F.lit(CREDIT)).otherwise(F.lit(DEBIT))
 
 
-def classify_category_columns(description_norm):
+def classify_category_columns(description_norm, rules=CATEGORY_KEYWORDS):
     """``(category, category_detail)`` from a normalized description.
 
-    Keywords match as substrings in priority order; the detail is the text
-    after the keyword's first occurrence, trimmed, and may be ''.
+    ``rules`` lists normalized keywords with their category. They match as
+    substrings in priority order; the detail is the text after the keyword's
+    first occurrence, trimmed, and may be ''.
     """
     d = _col(description_norm)
     category = F.lit(None).cast("string")
     detail = F.lit(None).cast("string")
-    for keyword, code in reversed(CATEGORY_KEYWORDS):
+    for keyword, code in reversed(rules):
         pos = F.instr(d, keyword)
         after = F.trim(F.substring(d, pos + len(keyword), 1 << 30))
         category = F.when(pos > 0, F.lit(code)).otherwise(category)

@@ -36,7 +36,7 @@ def line_facts(pages: DataFrame) -> DataFrame:
     facts instead of re-parsing pages.
     """
     p = parsed_lines(explode_lines(pages))
-    valid = F.col("day").isNotNull()
+    valid = ~F.col("rejected")
     is_snap = F.col("kind") == SNAPSHOT
     is_entry = valid & (is_snap | F.col("token").isNotNull())
     amount = F.when(is_snap, F.lit(0).cast(MONEY)).otherwise(parse_money("token"))

@@ -49,6 +49,14 @@ def in_range(tx: DataFrame, lo: dt.date | None, hi: dt.date | None) -> DataFrame
     return tx
 
 
+def ledger_totals(tx: DataFrame) -> DataFrame:
+    """Rows, accounts and money out and in of every month, over all accounts."""
+    return tx.groupBy("month").agg(
+        F.count(F.lit(1)).alias("transactions"), F.count_distinct("account_id").alias("accounts"),
+        _debits().alias("debits"), _credits().alias("credits"),
+    )
+
+
 def balance_observations(daily_balances: DataFrame, tx: DataFrame) -> DataFrame:
     """Every reported balance: the resolved latest snapshot per day plus each
     non-NULL balance carried on a ledger row (a multiset union)."""

@@ -41,19 +41,22 @@ def upsert_daily_balances(stored: DataFrame, entries: DataFrame) -> DataFrame:
     return latest_daily_balance(stored.select(*BALANCE_COLUMNS).unionByName(snapshot_change_rows(entries)))
 
 
-def first_arrivals(entries: DataFrame) -> DataFrame:
-    """The earliest-arriving entry per account and fingerprint.
+def first_arrivals(entries: DataFrame, *kept: str) -> DataFrame:
+    """The earliest-arriving entry per account and fingerprint, with the ``kept`` columns added.
 
     Copies of a page carry identical rows and arrival keys, so they collapse
-    here without a separate deduplication.
+    here without a separate deduplication. A fingerprint fixes its day. Being
+    grouped by as well, the day and ``kept`` columns that follow from it
+    (``month``) let a later filter on them reach the files.
     """
-    payload = [c for c in ENTRY_COLUMNS if c not in ARRIVAL and c not in ("account_id", "fingerprint")]
+    keys = ["account_id", "fingerprint", "day", *kept]
+    payload = [c for c in ENTRY_COLUMNS if c not in ARRIVAL and c not in keys]
     first = F.min(F.struct(*ARRIVAL, *payload)).alias("first")
     return (
-        entries.groupBy("account_id", "fingerprint")
+        entries.groupBy(*keys)
         .agg(first)
-        .select("account_id", "fingerprint", *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + payload])
-        .select(*ENTRY_COLUMNS)
+        .select(*keys, *[F.col(f"first.{c}").alias(c) for c in ARRIVAL + payload])
+        .select(*ENTRY_COLUMNS, *kept)
     )
 
 
@@ -85,27 +88,26 @@ def arrival_position(rows: DataFrame, group: list[str], name: str) -> DataFrame:
     """Add ``name``: each row's position from 1 within ``group`` in arrival
     order (batch, file byte-wise, page, line).
 
-    No task orders a whole group: rows are counted per page, a running total
-    over each group's batches gives batch offsets, a running total over each
-    batch's pages gives page offsets, and rows are numbered within their
-    page. Each window sees batches, pages or the lines of one page, all far
-    fewer than a large account's rows.
+    No task orders a whole group: rows are counted per page, and running totals
+    over the batches of a group, the files of a batch and the pages of a file
+    tell how many rows stand before each page; rows are then numbered within
+    their page. So each window sees only the parts of one whole, all far fewer
+    than a large account's rows.
     """
-    batch = group + ["batch_seq"]
-    page = batch + ["source_file", "page_no"]
-    per_page = rows.groupBy(*page).agg(F.count(F.lit(1)).alias("_n"))
-    per_batch = per_page.groupBy(*batch).agg(F.sum("_n").alias("_nb"))
-    w_batches = Window.partitionBy(*group).orderBy("batch_seq")
-    batch_offsets = per_batch.select(*batch, (F.sum("_nb").over(w_batches) - F.col("_nb")).alias("_bo"))
-    w_pages = Window.partitionBy(*batch).orderBy("source_file", "page_no")
-    page_offsets = per_page.select(*page, (F.sum("_n").over(w_pages) - F.col("_n")).alias("_po"))
-    offsets = page_offsets.join(batch_offsets, batch)
-    w_rows = Window.partitionBy(*page).orderBy("line_no")
+    levels = ["batch_seq", "source_file", "page_no"]
+    page = group + levels
+    before = per_page = rows.groupBy(*page).agg(F.count(F.lit(1)).alias("_n"))
+    for k, level in enumerate(levels):
+        whole, part = group + levels[:k], group + levels[: k + 1]
+        totals = per_page.groupBy(*part).agg(F.sum("_n").alias("_total"))
+        running = F.sum("_total").over(Window.partitionBy(*whole).orderBy(level)) - F.col("_total")
+        before = before.join(totals.select(*part, running.alias(f"_before_{level}")), part)
+    before = before.select(*page, sum((F.col(f"_before_{level}") for level in levels), F.lit(0)).alias("_before"))
     return (
-        rows.withColumn("_k", F.row_number().over(w_rows))
-        .join(offsets, page)
-        .withColumn(name, (F.col("_bo") + F.col("_po") + F.col("_k")).cast("long"))
-        .drop("_bo", "_po", "_k")
+        rows.withColumn("_k", F.row_number().over(Window.partitionBy(*page).orderBy("line_no")))
+        .join(before, page)
+        .withColumn(name, (F.col("_before") + F.col("_k")).cast("long"))
+        .drop("_before", "_k")
     )
 
 

@@ -3,8 +3,9 @@
 The chain is narrow (no shuffle) until copies of pages are collapsed: pages
 are split into numbered lines, dated lines are kept, each becomes either a
 balance snapshot or a money movement, and the entry is normalized, classified
-and fingerprinted. Lines whose leading date is impossible are routed to a
-rejects output instead of failing the batch.
+and fingerprinted. Lines whose leading date is impossible, or whose amount is
+larger than the money type holds, are routed to a rejects output instead of
+failing the batch or counting as 0.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -63,8 +64,9 @@ def _is_snapshot(rest: Column) -> Column:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Dated lines with date, kind, money token and description, before
-    any filtering: the common projection of snapshots, movements and rejects."""
+    """Dated lines with date, kind and money token, before any filtering: the
+    common projection of snapshots, movements and rejects. ``rejected`` marks
+    lines whose date or amount has no value of its type."""
     dated = dated_lines(lines)
     token = last_money_token("rest")
     snapshot = _is_snapshot(F.col("rest"))
@@ -76,7 +78,7 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
         parse_statement_date("date_text").alias("day"),
         F.when(snapshot, F.lit(SNAPSHOT)).otherwise(F.lit(MOVEMENT)).alias("kind"),
         token.alias("token"),
-    )
+    ).withColumn("rejected", F.col("day").isNull() | (F.col("token").isNotNull() & parse_money("token").isNull()))
 
 
 def raw_entries(lines: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def raw_entries(lines: DataFrame) -> DataFrame:
 
 def raw_entries_from_parsed(parsed: DataFrame) -> DataFrame:
     """``raw_entries`` of lines already run through ``parsed_lines``."""
-    p = parsed.filter(F.col("day").isNotNull())
+    p = parsed.filter(~F.col("rejected"))
     p = p.filter((F.col("kind") == SNAPSHOT) | F.col("token").isNotNull())
     value = parse_money("token")
     is_snap = F.col("kind") == SNAPSHOT
@@ -152,8 +154,8 @@ def entries_from_parsed(parsed: DataFrame) -> DataFrame:
 
 
 def rejects_from_parsed(parsed: DataFrame) -> DataFrame:
-    """``statement_rejects`` of lines already run through ``parsed_lines``."""
-    return dedupe_lines(parsed.filter(F.col("day").isNull()).select(*LINE_KEY, "line"))
+    """Lines that no entry can be made of, from lines already run through ``parsed_lines``."""
+    return dedupe_lines(parsed.filter("rejected").select(*LINE_KEY, "line"))
 
 
 def dedupe_lines(df: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def ingest_statements(pages: DataFrame, keep_kind: bool = False) -> DataFrame:
 
 def statement_rejects(pages: DataFrame) -> DataFrame:
     """Dated lines whose leading date is valid neither day-first nor month-first."""
-    return rejects_from_parsed(parsed_lines(explode_lines(pages)))
+    return dedupe_lines(parsed_lines(explode_lines(pages)).filter(F.col("day").isNull()).select(*LINE_KEY, "line"))
 
 
 def snapshot_entries(pages: DataFrame) -> DataFrame:

@@ -63,12 +63,15 @@ def filter_period(requests: DataFrame, tx: DataFrame) -> DataFrame:
 
     A range join done as an equi-join: each period is expanded to the months
     it touches and joined to the ledger on account and month, then the exact
-    day bounds are applied. No request meets rows outside its months.
+    day bounds are applied. No request meets rows outside its months, and of a
+    ledger stored by month only the files of requested months are read.
     """
-    periods = resolve_report_period(requests)
+    # Always true, but a filter on the requests is what makes Spark prune the ledger's partitions by them.
+    periods = resolve_report_period(requests).filter("lo <= hi")
     months = F.sequence(F.trunc("lo", "month"), F.trunc("hi", "month"), F.expr("INTERVAL 1 MONTH"))
     by_month = periods.select("request_id", "account_id", "lo", "hi", F.explode(months).alias("month"))
-    rows = tx.select("account_id", "fingerprint", "day", "amount", F.trunc("day", "month").alias("month"))
+    month = F.col("month") if "month" in tx.columns else F.trunc("day", "month").alias("month")
+    rows = tx.select("account_id", "fingerprint", "day", "amount", month)
     return (
         by_month.join(rows, ["account_id", "month"])
         .filter(F.col("day").between(F.col("lo"), F.col("hi")))

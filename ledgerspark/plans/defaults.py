@@ -41,3 +41,12 @@ WHERE amount < 0
 GROUP BY account_id, description_norm
 ORDER BY spent DESC, account_id, description_norm
 """
+
+#: Keywords of a reclassification in order of priority, with their category.
+CATEGORY_RULES = [
+    ("RESGATE", "resgate_investimento"),
+    ("APLICACAO", "aplicacao_investimento"),
+    ("PIX", "pix"),
+    ("SAQUE", "saque"),
+    ("TARIFA", "tarifa"),
+]

@@ -10,9 +10,11 @@ from ledgerspark.functions.text import (
     parse_statement_date as parse_statement_date_col,
 )
 from ledgerspark.operators import audit, parsing
-from ledgerspark.operators.ledger import upsert_daily_balances as upsert_daily_balances_op
+from ledgerspark.operators.ledger import latest_daily_balance
 from ledgerspark.operators.parsing import LINE_KEY
 from ledgerspark.schemas import MONEY
+from ledgerspark.session import scratch_path
+from ledgerspark.sources import store
 from ledgerspark.sources.tables import read_table
 
 
@@ -25,8 +27,12 @@ def _stored_tx(spark, root):
 
 
 def ingest_statements(spark: SparkSession, root: str) -> DataFrame:
-    """Every statement page parsed into typed, classified, fingerprinted entries."""
-    return parsing.ingest_statements(_pages(spark, root))
+    """Every statement page parsed into typed, classified, fingerprinted entries.
+
+    Entries and rejected lines are both written under the shared checkpoint
+    folder; the entries are returned.
+    """
+    return store.write_entries(spark, scratch_path(spark, "statements"), _pages(spark, root))
 
 
 def statement_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -66,22 +72,22 @@ def repair_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_direction(spark: SparkSession, root: str) -> DataFrame:
     """Direction (credit or debit) of every entry."""
-    return ingest_statements(spark, root).select(*LINE_KEY, "amount", "direction")
+    return parsing.ingest_statements(_pages(spark, root)).select(*LINE_KEY, "amount", "direction")
 
 
 def classify_category(spark: SparkSession, root: str) -> DataFrame:
     """Investment category and product detail of every entry."""
-    return ingest_statements(spark, root).select(*LINE_KEY, "description_norm", "category", "category_detail")
+    return parsing.ingest_statements(_pages(spark, root)).select(*LINE_KEY, "description_norm", "category", "category_detail")
 
 
 def normalize_text(spark: SparkSession, root: str) -> DataFrame:
     """Normalized description of every entry."""
-    return ingest_statements(spark, root).select(*LINE_KEY, "description", "description_norm")
+    return parsing.ingest_statements(_pages(spark, root)).select(*LINE_KEY, "description", "description_norm")
 
 
 def transaction_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     """Deduplication fingerprint of every entry."""
-    return ingest_statements(spark, root).select(*LINE_KEY, "day", "description_norm", "amount", "fingerprint")
+    return parsing.ingest_statements(_pages(spark, root)).select(*LINE_KEY, "day", "description_norm", "amount", "fingerprint")
 
 
 def last_money_token(spark: SparkSession, root: str) -> DataFrame:
@@ -95,12 +101,13 @@ def clean_description(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_amount(spark: SparkSession, root: str) -> DataFrame:
-    """Exact decimal value of each dated line's last money token."""
+    """Exact decimal value of each dated line's last money token: 0 without one,
+    NULL for one that is larger than the money type holds."""
     token = last_money_token_col("rest")
     return _dated(spark, root).select(
         *LINE_KEY,
         token.alias("token"),
-        F.coalesce(parse_money(token), F.lit(0).cast(MONEY)).alias("amount"),
+        F.when(token.isNull(), F.lit(0).cast(MONEY)).otherwise(parse_money(token)).alias("amount"),
         parse_money(token).alias("balance_value"),
     )
 
@@ -111,9 +118,14 @@ def parse_statement_date(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_daily_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Stored daily balances merged with the snapshots of new pages, latest wins."""
-    stored = read_table(spark, root, "ledger_daily_balances")
-    return upsert_daily_balances_op(stored, parsing.parse_entries(_pages(spark, root)))
+    """Append the snapshots of new pages to the stored daily balances; the latest of each day.
+
+    The stored balances of ``root`` are the read-only base of a new store.
+    """
+    path, pages = scratch_path(spark, "balances"), _pages(spark, root)
+    batches = [r[0] for r in pages.select("batch_seq").distinct().collect()]
+    store.append_daily_balances(spark, path, parsing.parse_entries(pages), batches, base=root)
+    return latest_daily_balance(store.read_store_table(spark, path, store.BALANCES_TABLE, base=root))
 
 
 def batch_ingest_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -5,9 +5,11 @@ Layout (each ``<name>.parquet`` is a directory of Parquet files):
 * ``opening_transactions``  rows imported from an earlier ledger, by ``month``.
 * ``ledger_transactions``   rows read from statement pages, by ``month``; the first
   arrival per account and fingerprint wins.
+* ``settled_transactions-<n>``  all such rows as the n-th compaction wrote them, each
+  once, by ``month``; pages read since then add to ``ledger_transactions-<n>``.
 * ``ledger_daily_balances`` balance snapshot change rows with their arrival,
   partitioned by ``batch_seq``; resolved to the latest per day when read.
-* ``statement_rejects``     dated lines with impossible dates, by ``batch_seq``.
+* ``statement_rejects``     dated lines with impossible dates or amounts, by ``batch_seq``.
 * ``unreadable_files``      statement files that could not be read, with the reason.
 * ``investment_changes``    hand-entered balance change rows.
 * ``investment_balances``   resolved current investment balances.
@@ -24,8 +26,16 @@ arrived earlier than the one stored is added too and wins when read. Repeating a
 ingest, or retrying one that failed between two tables, adds only what is missing.
 Rows of the base and rows imported with ``seed_ledger`` count as stored before any
 page, so they always stay.
+
+``compact_ledger`` writes what many ingests appended as one table. It takes effect
+with a marker file written last, so readers find a whole ledger at any moment, and
+one that stopped midway is ignored. Afterwards only months with newer arrivals are
+resolved on read. Tables that a compaction replaced are never deleted here; remove
+them once nothing reads them any more.
 """
 
+import datetime as dt
+import re
 from collections import namedtuple
 
 from pyspark import StorageLevel
@@ -67,8 +77,12 @@ from ledgerspark.sources.tables import table_path
 
 OPENING_TABLE = "opening_transactions"
 TRANSACTIONS_TABLE = "ledger_transactions"
+SETTLED_TABLE = "settled_transactions"
+#: File that marks a compaction's table as whole; Spark's readers skip it.
+WHOLE = "_WHOLE"
 BALANCES_TABLE = "ledger_daily_balances"
 REJECTS_TABLE = "statement_rejects"
+ENTRIES_TABLE = "statement_entries"
 UNREADABLE_TABLE = "unreadable_files"
 CHANGES_TABLE = "investment_changes"
 INVESTMENT_BALANCES_TABLE = "investment_balances"
@@ -86,15 +100,42 @@ STORE_SCHEMAS = {
 Ledger = namedtuple("Ledger", ["transactions", "daily_balances", "investment_changes", "rejects"])
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _file_system(spark, path)
     return fs.exists(jpath)
 
 
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in a folder; none if it doesn't exist."""
+    fs, jpath = _file_system(spark, folder)
+    return [f.getPath().getName() for f in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def _compactions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of all compactions begun."""
+    found = (re.fullmatch(rf"{SETTLED_TABLE}-([0-9]+)\.parquet", name) for name in _names(spark, root))
+    return sorted(int(m[1]) for m in found if m)
+
+
+def _transaction_tables(spark: SparkSession, root: str) -> tuple[str | None, str]:
+    """The tables in force: the last whole compaction's, if any, and that of arrivals since."""
+    for n in reversed(_compactions(spark, root)):
+        if _exists(spark, f"{table_path(root, f'{SETTLED_TABLE}-{n}')}/{WHOLE}"):
+            return f"{SETTLED_TABLE}-{n}", f"{TRANSACTIONS_TABLE}-{n}"
+    return None, TRANSACTIONS_TABLE
+
+
+def _schema(name: str) -> StructType:
+    return STORE_SCHEMAS[TRANSACTIONS_TABLE if name.startswith((SETTLED_TABLE, TRANSACTIONS_TABLE)) else name]
+
+
 def _read_one(spark: SparkSession, root: str, name: str):
-    schema = STORE_SCHEMAS[name]
+    schema = _schema(name)
     path = table_path(root, name)
     if not _exists(spark, path):
         return None
@@ -108,7 +149,7 @@ def read_store_table(spark: SparkSession, root: str, name: str, base: str | None
     parts = [df for df in (_read_one(spark, root, name), base and _read_one(spark, base, name)) if df is not None]
     if not parts:
         # Columns read from files may hold nulls as far as Spark knows; an absent table says the same.
-        return spark.createDataFrame([], StructType([StructField(f.name, f.dataType) for f in STORE_SCHEMAS[name]]))
+        return spark.createDataFrame([], StructType([StructField(f.name, f.dataType) for f in _schema(name)]))
     out = parts[0]
     for df in parts[1:]:
         out = out.unionByName(df)
@@ -118,13 +159,46 @@ def read_store_table(spark: SparkSession, root: str, name: str, base: str | None
 def _fixed_transactions(spark: SparkSession, root: str, base: str | None) -> DataFrame:
     """Rows stored before any page: those of the base and imported ones."""
     opening = read_store_table(spark, root, OPENING_TABLE)
-    return opening.unionByName(_read_one(spark, base, TRANSACTIONS_TABLE)) if base else opening
+    given = base and _read_one(spark, base, TRANSACTIONS_TABLE)
+    return opening.unionByName(given) if given else opening
+
+
+def _rows_from_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored row read from pages, with later arrivals of the same transaction."""
+    settled, arrivals = _transaction_tables(spark, root)
+    rows = read_store_table(spark, root, arrivals)
+    return read_store_table(spark, root, settled).unionByName(rows) if settled else rows
 
 
 def read_ingested_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """The transactions that the store read from pages: the first arrivals."""
-    own = first_arrivals(read_store_table(spark, root, TRANSACTIONS_TABLE))
-    return own.withColumn("month", F.trunc("day", "month")).select(*TRANSACTION_COLUMNS)
+    """The transactions that the store read from pages: the first arrivals.
+
+    A filter on ``month`` or ``day`` reaches the files. Of a compacted ledger, only
+    months that pages have added to since are grouped again.
+    """
+    settled, arrivals = _transaction_tables(spark, root)
+    new = read_store_table(spark, root, arrivals).select(*TRANSACTION_COLUMNS)
+    if not settled:
+        return first_arrivals(new, "month")
+    rows = read_store_table(spark, root, settled).select(*TRANSACTION_COLUMNS)
+    months = [n.removeprefix("month=") for n in _names(spark, table_path(root, arrivals)) if n.startswith("month=")]
+    if not months:
+        return rows
+    touched = F.col("month").isin([dt.date.fromisoformat(m) for m in months])
+    return rows.filter(~touched).unionByName(first_arrivals(rows.filter(touched).unionByName(new), "month"))
+
+
+def compact_ledger(spark: SparkSession, root: str) -> None:
+    """Write the transactions read from pages as one table by month, each once.
+
+    Nothing changes for readers but the work: not for those that started before,
+    and not if this stops midway. Don't run it beside an ingest.
+    """
+    number = max(_compactions(spark, root), default=0) + 1
+    name = f"{SETTLED_TABLE}-{number}"
+    _append(read_ingested_transactions(spark, root), root, name, "month", ["account_id", "day"])
+    fs, marker = _file_system(spark, f"{table_path(root, name)}/{WHOLE}")
+    fs.create(marker).close()
 
 
 def read_transactions(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -132,18 +206,25 @@ def read_transactions(spark: SparkSession, root: str, base: str | None = None) -
 
     Only rows read from pages are grouped; imported and base rows pass as they are.
     """
-    fixed = _fixed_transactions(spark, root, base).select(*TRANSACTION_COLUMNS)
-    return fixed.unionByName(read_ingested_transactions(spark, root))
+    read = read_ingested_transactions(spark, root)
+    if not base and not _exists(spark, table_path(root, OPENING_TABLE)):
+        return read  # a plain scan after a compaction, whose files a join can prune
+    return _fixed_transactions(spark, root, base).select(*TRANSACTION_COLUMNS).unionByName(read)
 
 
-def open_ledger(spark: SparkSession, root: str, register_views: bool = True, base: str | None = None) -> Ledger:
+def open_ledger(
+    spark: SparkSession, root: str, register_views: bool = True, base: str | None = None, create: bool = False
+) -> Ledger:
     """Open the stored ledger and, optionally, register its SQL views.
 
     Views: ``transactions``, ``daily_balance_changes`` (stored snapshot rows),
     ``daily_balances`` (latest per day), ``investment_changes``,
     ``investment_balances`` (resolved), ``balance_by_day`` and
-    ``investment_totals``. A missing ledger opens empty with the same types.
+    ``investment_totals``. A missing ledger opens empty with the same types;
+    ``create`` also writes its absent tables as empty ones.
     """
+    if create:
+        init_ledger(spark, root)
     tx = read_transactions(spark, root, base)
     db = read_store_table(spark, root, BALANCES_TABLE, base).select(*BALANCE_COLUMNS)
     changes = read_store_table(spark, root, CHANGES_TABLE, base)
@@ -174,7 +255,7 @@ def init_ledger(spark: SparkSession, root: str) -> list[str]:
 
 def _append(df: DataFrame, root: str, name: str, partition: str, sort_cols: list[str]) -> None:
     (
-        df.select(*STORE_SCHEMAS[name].fieldNames())
+        df.select(*_schema(name).fieldNames())
         .hint("rebalance", partition)
         # Lead with the partition column so the writer keeps this order and
         # rows cluster by account and day inside each file.
@@ -185,9 +266,16 @@ def _append(df: DataFrame, root: str, name: str, partition: str, sort_cols: list
     )
 
 
-def _lacking(spark: SparkSession, rows: DataFrame, root: str, name: str, base: str | None) -> DataFrame:
-    """The lines that a table doesn't hold yet."""
-    return rows.join(read_store_table(spark, root, name, base).select(*LINE_KEY), LINE_KEY, "left_anti")
+def _lacking(spark: SparkSession, rows: DataFrame, batches: list[int], root: str, name: str, base: str | None) -> DataFrame:
+    """The lines that a table doesn't hold yet. Only its rows of the lines' own ``batches`` are read."""
+    stored = read_store_table(spark, root, name, base).filter(F.col("batch_seq").isin(batches))
+    return rows.join(stored.select(*LINE_KEY), LINE_KEY, "left_anti")
+
+
+def append_daily_balances(spark: SparkSession, root: str, entries: DataFrame, batches: list[int], base: str | None = None) -> None:
+    """Append the balance snapshots among parsed ``entries`` that the store lacks; ``batches`` are those of the entries."""
+    snapshots = _lacking(spark, dedupe_lines(snapshot_change_rows(entries)), batches, root, BALANCES_TABLE, base)
+    _append(snapshots, root, BALANCES_TABLE, "batch_seq", ["account_id", "day"])
 
 
 def seed_ledger(
@@ -207,38 +295,53 @@ def seed_ledger(
         append_investment_changes(spark, root, investment_changes)
 
 
+def _parsed_once(pages: DataFrame) -> DataFrame:
+    """The parsed lines of pages, kept for several outputs until ``unpersist``."""
+    parsed = parsed_lines(explode_lines(pages))
+    # A line's text is needed either for an entry or for a reject: keep it once.
+    texts = {"line": F.when(F.col("rejected"), F.col("line")), "rest": F.when(~F.col("rejected"), F.col("rest"))}
+    return parsed.withColumns(texts).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def write_entries(spark: SparkSession, root: str, pages: DataFrame) -> DataFrame:
+    """Parse pages once, write their entries and rejected lines to tables at ``root`` and return the entries.
+
+    The tables are ``statement_entries`` and ``statement_rejects``; neither may exist yet.
+    """
+    parsed = _parsed_once(pages)
+    try:
+        rejects_from_parsed(parsed).write.parquet(table_path(root, REJECTS_TABLE))
+        entries = dedupe_lines(entries_from_parsed(parsed)).drop("kind")
+        entries.write.parquet(table_path(root, ENTRIES_TABLE))
+    finally:
+        parsed.unpersist()
+    return spark.read.schema(entries.schema).parquet(table_path(root, ENTRIES_TABLE))
+
+
 def ingest_into_ledger(spark: SparkSession, root: str, pages: DataFrame, base: str | None = None) -> None:
     """Merge statement pages into the stored ledger.
 
     Pages may come in any order, a batch may be spread over several calls, and a
     call may be repeated. Pages are parsed once for the three sinks. Entries the
     ledger lacks are appended, as are every non-NULL snapshot balance with its
-    arrival and, to the rejects table, lines with impossible dates.
+    arrival and, to the rejects table, lines with impossible dates or amounts.
     """
-    parsed = parsed_lines(explode_lines(pages))
-    # A line's text is needed either for an entry or for a reject: keep it once.
-    parsed = parsed.withColumns(
-        {
-            "line": F.when(F.col("day").isNull(), F.col("line")),
-            "rest": F.when(F.col("day").isNotNull(), F.col("rest")),
-        }
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = _parsed_once(pages)
     try:
         # Months are bounded by the calendar, so collecting them is small at any
-        # scale. A fingerprint fixes its day: only rows of these months can be equal.
-        months = parsed.agg(F.collect_set(F.trunc("day", "month"))).first()[0]
+        # scale, and so are the batches. A fingerprint fixes its day: only rows of
+        # these months can be equal.
+        months, batches = parsed.agg(F.collect_set(F.trunc("day", "month")), F.collect_set("batch_seq")).first()
         touched = F.col("month").isin(months)
         entries = entries_from_parsed(parsed)
         new = unseen_transactions(
             _fixed_transactions(spark, root, base).filter(touched),
-            read_store_table(spark, root, TRANSACTIONS_TABLE).filter(touched),
+            _rows_from_pages(spark, root).filter(touched),
             entries,
         )
-        _append(new, root, TRANSACTIONS_TABLE, "month", ["account_id", "day"])
-        snapshots = dedupe_lines(snapshot_change_rows(entries))
-        snapshots = _lacking(spark, snapshots, root, BALANCES_TABLE, base)
-        _append(snapshots, root, BALANCES_TABLE, "batch_seq", ["account_id", "day"])
-        rejects = _lacking(spark, rejects_from_parsed(parsed), root, REJECTS_TABLE, base)
+        _append(new, root, _transaction_tables(spark, root)[1], "month", ["account_id", "day"])
+        append_daily_balances(spark, root, entries, batches, base)
+        rejects = _lacking(spark, rejects_from_parsed(parsed), batches, root, REJECTS_TABLE, base)
         _append(rejects, root, REJECTS_TABLE, "batch_seq", LINE_KEY)
     finally:
         parsed.unpersist()

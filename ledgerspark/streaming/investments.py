@@ -3,25 +3,22 @@
 A streaming aggregation keeps, per account, product and day, the change with
 the highest ``change_seq`` (``max`` over a struct), so a change that arrives
 after a higher one of the same key cannot override it. The state lives in the
-checkpoint. Hand-entered changes are small, so each trigger rewrites the whole
-resolved table from the complete aggregate; the rewrite is idempotent, which
-makes re-runs after a failure harmless.
+checkpoint. Each trigger appends the deciding change of the keys it touched and
+rewrites nothing, so readers always find a table; reading it takes the last
+change per key, which makes a repeated trigger harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.ledger import INVESTMENT_KEY, resolve_investment_balances
 from ledgerspark.schemas import INVESTMENT_CHANGES
-from ledgerspark.sources.tables import table_path
+from ledgerspark.sources.store import CHANGES_TABLE, append_investment_changes, read_store_table
 
-RESOLVED = "investment_balances"
-KEY = ["account_id", "product", "day"]
 
-
-def _write_resolved(root: str):
+def _append_deciding(root: str):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        resolved = batch.filter(F.col("last.op") != "delete").select(*KEY, F.col("last.balance").alias("balance"))
-        resolved.write.mode("overwrite").parquet(table_path(root, RESOLVED))
+        append_investment_changes(batch.sparkSession, root, batch.select(*INVESTMENT_KEY, "last.*"))
 
     return run
 
@@ -34,16 +31,15 @@ def resolve_investment_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the stream of change files in ``landing``; the resolved balances
-    are written to ``<root>/investment_balances.parquet``."""
+    """Start the stream of change files in ``landing`` into the investment changes of the ledger at ``root``."""
     reader = spark.readStream.schema(INVESTMENT_CHANGES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     changes = reader.parquet(landing)
-    last = changes.groupBy(*KEY).agg(F.max(F.struct("change_seq", "op", "balance")).alias("last"))
+    last = changes.groupBy(*INVESTMENT_KEY).agg(F.max(F.struct("change_seq", "op", "balance")).alias("last"))
     writer = (
-        last.writeStream.outputMode("complete")
-        .foreachBatch(_write_resolved(root))
+        last.writeStream.outputMode("update")
+        .foreachBatch(_append_deciding(root))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -51,5 +47,5 @@ def resolve_investment_stream(
 
 
 def read_resolved(spark: SparkSession, root: str) -> DataFrame:
-    schema = "account_id string, product string, day date, balance decimal(18,2)"
-    return spark.read.schema(schema).parquet(table_path(root, RESOLVED))
+    """The current balance per account, product and day."""
+    return resolve_investment_balances(read_store_table(spark, root, CHANGES_TABLE))

@@ -158,11 +158,11 @@ def judge(docs: DataFrame, ratios: DataFrame, threshold: float = -0.25) -> DataF
         (total / F.greatest(2 * F.size("hashes") - 1, F.lit(1))).alias("score"),
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return measured.select(
-        "doc",
-        F.struct(
-            "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score",
-            failed.alias("base_failed"),
-            (~failed & (F.col("score") >= threshold)).alias("kept"),
-        ).alias("quality"),
+    verdict = F.struct(
+        "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score",
+        failed.alias("base_failed"),
+        (~failed & (F.col("score") >= threshold)).alias("kept"),
     )
+    # Exploded from an array of one, so that a filter on the verdict isn't pushed below
+    # the measures: there it would repeat their nested expressions many times over.
+    return measured.select("doc", F.explode(F.array(verdict)).alias("quality"))

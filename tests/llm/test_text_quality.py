@@ -73,6 +73,13 @@ def test_quality_ratios_stay_out_of_rows_and_plan_text(docs_of, spark):
     assert "scalar-subquery" in plan and " AS ratios" not in plan.split("scalar-subquery")[0]
 
 
+def test_filters_on_the_verdict_stay_above_the_measures(docs_of, spark):
+    ratios = spark.createDataFrame([([0.0] * 16,)], "ratios array<double>")
+    judged = quality.judge(docs_of(["a b"]), ratios)
+    length = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
+    assert length(judged.where("quality.kept")) < 2 * length(judged)
+
+
 def test_quality_score_rejects_junk_of_ordinary_words(spark, docs_of):
     # The spam and the word salad are made up for the test.
     rng = random.Random(6)

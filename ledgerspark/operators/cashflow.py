@@ -98,17 +98,22 @@ def monthly_flows(tx: DataFrame, lo: dt.date | None = None, hi: dt.date | None =
     )
 
 
+def _payments(tx: DataFrame) -> DataFrame:
+    """``account_id, month, payee, paid`` of every ledger row that takes money out."""
+    words = F.filter(F.split("description_norm", SPACE_RUN), lambda w: (w != "") & ~w.rlike("[0-9]"))
+    return tx.filter(F.col("amount") < 0).select(
+        "account_id", F.trunc("day", "month").alias("month"), F.array_join(words, " ").alias("payee"), (-F.col("amount")).alias("paid")
+    )
+
+
 def debits_by_payee(tx: DataFrame) -> DataFrame:
     """Money out per account, month and payee, and its share of the month.
 
     The payee is the normalized description without the words that contain a
     digit: dates, card and document numbers. It may be ''.
     """
-    paid = tx.filter(F.col("amount") < 0).select(
-        "account_id", F.trunc("day", "month").alias("month"), "description_norm", (-F.col("amount")).alias("paid")
-    )
-    words = F.filter(F.split("description_norm", SPACE_RUN), lambda w: (w != "") & ~w.rlike("[0-9]"))
-    payees = paid.groupBy("account_id", "month", F.array_join(words, " ").alias("payee")).agg(
+    paid = _payments(tx)
+    payees = paid.groupBy("account_id", "month", "payee").agg(
         F.sum("paid").cast("decimal(28,2)").alias("debits"), F.count("*").alias("payments")
     )
     months = paid.groupBy("account_id", "month").agg(F.sum("paid").alias("total"))
@@ -116,6 +121,59 @@ def debits_by_payee(tx: DataFrame) -> DataFrame:
     return payees.join(months, ["account_id", "month"]).withColumn("share", share).drop("total")
 
 
+def recurring_payments(tx: DataFrame, least: int = 3) -> DataFrame:
+    """Payees that an account pays in ``least`` or more ledger months in a row.
+
+    Only months with ledger rows count, so a missing statement doesn't end a
+    series; a payee that pauses and returns has one row per series. ``ongoing``
+    marks series that reach the account's last ledger month.
+
+    Ledger months are numbered per account. In an unbroken series that number
+    rises as fast as the payee's own count of months, so their difference names
+    the series. Payments are added up by month before anything is numbered.
+    """
+    of_account = Window.partitionBy("account_id")
+    months = tx.select("account_id", F.trunc("day", "month").alias("month")).distinct()
+    months = months.select(
+        "account_id", "month", F.row_number().over(of_account.orderBy("month")).alias("at"), F.max("month").over(of_account).alias("newest")
+    )
+    paid = _payments(tx).filter("payee != ''").groupBy("account_id", "payee", "month")
+    paid = paid.agg(F.count("*").alias("n"), F.sum("paid").alias("paid"), F.min("paid").alias("low"), F.max("paid").alias("high"))
+    of_payee = Window.partitionBy("account_id", "payee").orderBy("month")
+    series = paid.join(months, ["account_id", "month"]).withColumn("series", F.col("at") - F.row_number().over(of_payee))
+    return series.groupBy("account_id", "payee", "series").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"), F.count("*").alias("months"),
+        F.sum("n").alias("payments"), F.sum("paid").cast("decimal(28,2)").alias("debits"),
+        F.min("low").cast(MONEY).alias("lowest"), F.max("high").cast(MONEY).alias("highest"),
+        (F.max("month") == F.max("newest")).alias("ongoing"),
+    ).filter(F.col("months") >= least).drop("series")
+
+
+def forecast_monthly_flows(tx: DataFrame, least: int = 3, memory: int = 12) -> DataFrame:
+    """Expected money out and in of every account's next month, and of past ones.
+
+    A month is expected to be like the median of the account's last ``memory``
+    ledger months before it. Single large transfers and misread amounts, which
+    are common, then don't carry over into the next months. Months with fewer than
+    ``least`` ledger months before them have no forecast. Past months come with
+    their actual flows, so the error can be measured; the next month has none.
+    """
+    flows = monthly_flows(tx)
+    coming = flows.groupBy("account_id").agg(F.add_months(F.max("month"), 1).alias("month"))
+    rows = flows.unionByName(coming, allowMissingColumns=True)
+    earlier = Window.partitionBy("account_id").orderBy("month").rowsBetween(-memory, -1)
+
+    def median(column):
+        seen = F.sort_array(F.collect_list(column).over(earlier))
+        middle = [F.get(seen, F.floor((F.size(seen) - k) / 2).cast("int")) for k in (0, 1)]
+        return ((middle[0] + middle[1]) / 2).cast("decimal(28,2)")
+
+    return rows.select(
+        "account_id", "month", F.col("debits").cast("decimal(28,2)").alias("debits"), F.col("credits").cast("decimal(28,2)").alias("credits"),
+        median("debits").alias("expected_debits"), median("credits").alias("expected_credits"), F.count("*").over(earlier).alias("known"),
+    ).filter(F.col("known") >= least).drop("known")
+
+
 def month_opening_balance(balances: DataFrame) -> DataFrame:
     """Opening balance per account and month from a day-level balance series.
 

@@ -153,6 +153,16 @@ def investment_report(tx, balances, as_of: dt.date, start=None, end=None, produc
     )
 
 
+def _balances_by_name(changes: DataFrame) -> DataFrame:
+    """Current balances per account, normalized product name and day. Of
+    balances that fall together by name the one entered last counts."""
+    return (
+        current_investment_changes(changes).where("balance is not null")
+        .select("account_id", normalize_text("product").alias("product"), "day", "change_seq", "balance")
+        .groupBy("account_id", "product", "day").agg(F.max_by("balance", "change_seq").alias("balance"))
+    )
+
+
 def investment_gains(changes: DataFrame, tx: DataFrame) -> DataFrame:
     """What each investment earned between one entered balance and the next.
 
@@ -167,11 +177,7 @@ def investment_gains(changes: DataFrame, tx: DataFrame) -> DataFrame:
     differ by what came between them, so no range join is needed.
     """
     same = ["account_id", normalize_text("product").alias("product"), "day"]
-    balances = (
-        current_investment_changes(changes).where("balance is not null")
-        .select(*same, "change_seq", "balance")
-        .groupBy("account_id", "product", "day").agg(F.max_by("balance", "change_seq").alias("balance"))
-    )
+    balances = _balances_by_name(changes)
     moved = filter_investments(tx).select(*same, "amount").groupBy("account_id", "product", "day")
     moved = moved.agg(F.sum(-F.col("amount")).alias("moved"))
     days = balances.join(moved, ["account_id", "product", "day"], "full")
@@ -213,3 +219,36 @@ def investment_month_end_positions(balances: DataFrame, until: dt.date) -> DataF
         .filter((F.col("month_end") >= F.col("balance_day")) & (F.col("month_end") <= F.col("span_end")))
         .drop("span_end")
     )
+
+
+def net_worth_history(balances: DataFrame, changes: DataFrame) -> DataFrame:
+    """Account balance plus all investments at every month's end.
+
+    ``balances`` has one reported balance per account and day, ``changes`` the
+    entered investment balances. Months run from the account's first report to its
+    last without gaps. Both kinds of balance hold until the next one, however old
+    they get; products compare by normalized name.
+
+    A product's balance enters as its change from one month's end to the next, so a
+    running total over an account's months gives all investments together, and no
+    product has to be repeated for the months between two balances.
+    """
+    month = F.trunc("day", "month").alias("month")
+    by_month = Window.partitionBy("account_id").orderBy("month")
+    cash = balances.groupBy("account_id", month).agg(F.max("day").alias("cash_day"), F.max_by("balance", "day").alias("cash"))
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.col("month"))
+    cash = cash.withColumn("until", until).select(
+        "account_id", "cash", "cash_day", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    of_product = Window.partitionBy("account_id", "product").orderBy("month")
+    change = F.col("balance") - F.coalesce(F.lag("balance").over(of_product), F.lit(0))
+    changed = (
+        _balances_by_name(changes).groupBy("account_id", "product", month).agg(F.max_by("balance", "day").alias("balance"))
+        .select("account_id", "month", change.alias("change")).groupBy("account_id", "month").agg(F.sum("change").alias("change"))
+    )
+    so_far = F.coalesce(F.sum("change").over(by_month.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))
+    months = cash.join(changed, ["account_id", "month"], "full").withColumn("invested", so_far.cast("decimal(28,2)"))
+    return months.where("cash_day is not null").select(
+        "account_id", F.last_day("month").alias("month_end"), "cash", "cash_day", "invested",
+        (F.col("cash") + F.col("invested")).cast("decimal(29,2)").alias("net_worth"),
+    )

@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import investments as inv
-from ledgerspark.operators import ledger
+from ledgerspark.operators import cashflow, ledger
 from ledgerspark.plans import defaults as D
 from ledgerspark.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def investment_month_end_positions(spark: SparkSession, root: str, until: dt.dat
 def investment_gains(spark: SparkSession, root: str) -> DataFrame:
     """What each investment earned between one entered balance and the next."""
     return inv.investment_gains(_changes(spark, root), _tx(spark, root))
+
+
+def net_worth_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each account was worth at every month's end, investments included."""
+    reported = cashflow.balance_by_day(read_table(spark, root, "ledger_daily_balances"), _tx(spark, root))
+    return inv.net_worth_history(reported, _changes(spark, root))

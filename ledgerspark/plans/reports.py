@@ -56,6 +56,16 @@ def debits_by_payee(spark: SparkSession, root: str) -> DataFrame:
     return cashflow.debits_by_payee(_tx(spark, root))
 
 
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Payees that accounts pay month after month, and whether they still do."""
+    return cashflow.recurring_payments(_tx(spark, root))
+
+
+def forecast_monthly_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Expected flows of every account's next month, and of past months beside the actual ones."""
+    return cashflow.forecast_monthly_flows(_tx(spark, root))
+
+
 def month_opening_balance(spark: SparkSession, root: str) -> DataFrame:
     """Opening balance of every month that has one, over all history."""
     return cashflow.month_opening_balance(_bbd(spark, root))

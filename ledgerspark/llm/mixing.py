@@ -4,16 +4,19 @@ Few documents belong to one domain for sure, so membership is soft: a
 classifier trained on a labelled table predicts each document's domain
 posteriors. Rates then say how often to use each document. They are fitted so
 that the expected tokens of every domain, summed over all documents, come as
-near to the targets as they can.
+near to their shares as they can, with each gap weighed by the target: a domain
+that should be rare counts as much as a large one.
 
-The fit is least squares by projected gradient: each round adds up the expected
+The fit is least squares by projected gradient. Each round adds up the expected
 tokens at the current rates, and every rate moves against the gaps of the
-domains its document may belong to, and back into its bounds. As a rate depends
-on nothing but the posteriors, a round is a sum over groups of documents with
-equal rounded posteriors, and a document's rate is worked out from the gaps of
-all rounds where the document is.
+domains its document may belong to, and back into its bounds. Moves are scaled by
+how far the gaps give way to rates that are still free to move, so a few rounds
+do. A rate depends on nothing but the rounded posteriors: a round is a sum over
+groups of documents that share them, and a document's rate is worked out from the
+moves of all rounds where the document is.
 """
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -81,46 +84,74 @@ def rate(posteriors: Column, moves: list[list[float]], most: float) -> Column:
 
 
 def fit_rates(
-    described: DataFrame, domains: list[str], weights: dict[str, float], most: float = 1.0, rounds: int = 30
+    described: DataFrame, domains: list[str], weights: dict[str, float], most: float = 1.0, rounds: int = 20
 ) -> DataFrame:
-    """Add ``rate`` to ``doc_id, tokens, posteriors``.
+    """Add ``rate`` and ``missed`` to ``doc_id, tokens, posteriors``.
 
     ``weights`` gives each domain's target share of tokens; domains without one
-    get none. The total is set so that the domain with the largest weight keeps
-    the tokens it has. ``most`` bounds every rate: at 1 documents are thinned out
-    and never repeated, and a domain that is too small stays below its target.
+    get none. ``most`` bounds every rate: at 1 documents are thinned out and never
+    repeated, and a domain that is too small stays below its target without
+    holding back the others. ``missed``, the same in every row, names the domains
+    that end more than a tenth off their share. Without domains or tokens every
+    rate is 1; if no domain has a weight, every rate is 0. Null ids and repeated
+    rows get rates like any others.
     """
-    if not domains:
-        return described.withColumn("rate", F.lit(1.0))
+    spark = described.sparkSession
     rounded = F.transform("posteriors", lambda p: F.round(p * STEPS) / STEPS)
-    cells = described.select(rounded.alias("p"), "tokens").groupBy("p").agg(F.sum("tokens").alias("tokens"))
+    cells = described.select(rounded.alias("p"), "posteriors", "tokens").groupBy("p").agg(
+        F.array(*[F.sum(F.col("tokens") * F.get("posteriors", F.lit(k))) for k in range(len(domains))]).cast("array<double>").alias("held")
+    )
     # Read back, the groups take as many tasks as their size asks for, in every round.
-    cells = Scratch(described.sparkSession, "mixing").keep(cells, "cells").cache()
-
-    def totals(moves):
-        r = rate(F.col("p"), moves, most) if moves else F.lit(1.0)
-        sums = cells.agg(*[F.sum(F.col("tokens") * r * F.get("p", F.lit(k))) for k in range(len(domains))]).first()
-        return [x or 0.0 for x in sums]
-
-    held = totals([])
-    wanted = [max(0.0, weights.get(d, 0.0)) for d in domains]
-    lead = max(range(len(domains)), key=lambda k: wanted[k])
-    # A domain can't give more than all it holds, ``most`` times over; asking for
-    # more would only hold back the others.
-    targets = [min(held[lead] * w / wanted[lead], most * h) if wanted[lead] else 0.0 for w, h in zip(wanted, held)]
-    moves, now = [], held
+    cells = Scratch(spark, "mixing").keep(cells, "cells").cache()
+    of = [F.get("held", F.lit(k)) for k in range(len(domains))]
+    start = F.lit(1.0)
+
+    def rated(moves):
+        return rate(F.col("p"), moves, most) if moves else start
+
+    def sums(rows, columns):
+        return np.array([x or 0.0 for x in rows.agg(F.lit(0), *map(F.sum, columns)).first()[1:]])
+
+    def result(moves, missed):
+        now = rate(rounded, moves, most) if moves else start
+        return described.withColumns({"rate": now, "missed": F.array(*map(F.lit, missed)).cast("array<string>")})
+
+    held = sums(cells, of)
+    wanted = np.array([max(0.0, weights.get(d, 0.0)) for d in domains])
+    if not held.sum() or not wanted.any():
+        cells.unpersist()
+        start = F.lit(0.0 if held.sum() else 1.0)
+        return result([], [])
+    # The leading domain keeps what it has; no other can be asked for more than it can give.
+    lead = wanted.argmax()
+    targets = np.minimum(held[lead] * wanted / wanted[lead], most * held)
+    targets = targets / targets.sum() if targets.any() else wanted / wanted.sum()
+    scale = 1 / np.maximum(targets, 1 / STEPS**2)
+    moves, best = [], (np.inf, [], held / held.sum())
     for _ in range(rounds):
-        # Gaps relative to what a domain holds: no step can then be too long.
-        gaps = [(n - t) / h if h else 0.0 for n, t, h in zip(now, targets, held)]
-        if max(map(abs, gaps)) < 1e-3:
+        now = sums(cells.withColumn("rate", rated(moves)), [F.col("rate") * x for x in of])
+        total = now.sum()
+        if not total:
             break
-        before = now
-        now = totals([*moves, gaps])
-        moves.append(gaps)
-        if sum(abs(n - b) for n, b in zip(now, before)) <= 1e-4 * sum(held):
+        share = now / total
+        gaps = scale * (share - targets)
+        if (gaps**2).sum() < best[0]:
+            best = ((gaps**2).sum(), list(moves), share)
+        if abs(gaps).max() < 0.01:
             break
+        # Using all documents less often changes no share: moves leave that direction out.
+        turn = np.eye(len(domains)) - share
+        push = F.aggregate(
+            F.zip_with("p", F.array(*map(F.lit, (turn @ (scale * gaps)).tolist())), lambda p, x: p * x), F.lit(0.0), lambda a, b: a + b
+        )
+        free = cells.withColumn("rate", rated(moves)).where(((F.col("rate") > 0) | (push < 0)) & ((F.col("rate") < most) | (push > 0)))
+        give = sums(free, [F.get("p", F.lit(j)) * x for j in range(len(domains)) for x in of]).reshape(len(domains), -1)
+        give = scale[:, None] * (turn.T @ give @ turn) * scale / total
+        moves.append((turn @ (scale * (np.linalg.pinv(give.T, rcond=1e-6) @ gaps))).tolist())
     cells.unpersist()
-    return described.withColumn("rate", rate(F.col("posteriors"), moves, most) if moves else F.lit(1.0))
+    _, moves, share = best
+    goal = wanted / wanted.sum()
+    return result(moves, [d for d, x, g in zip(domains, share, goal) if abs(x - g) > 0.1 * g])
 
 
 def copies(rate: Column, doc_id: Column, seed: int = 23) -> Column:

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import mixing, sharding, url_filter
@@ -36,12 +37,46 @@ def test_rates_bring_domains_to_their_targets(spark):
     # A domain that nearly no document belongs to leaves the others' rates alone.
     three = described.withColumn("posteriors", F.expr("array(posteriors[0] * 0.999, posteriors[1] * 0.999, 0.001D)"))
     thin = mixing.fit_rates(three, ["a", "b", "rare"], {"a": 0.9, "b": 0.05, "rare": 0.05}).collect()
-    assert all((r.rate < 0.5) == (r.posteriors[1] > 0.5) for r in thin)
+    alone = mixing.fit_rates(described, ["a", "b"], {"a": 0.9, "b": 0.05}).collect()
+    assert thin[0].missed == ["rare"] and all(abs(r.rate - s.rate) < 0.05 for r, s in zip(sorted(thin), sorted(alone)))
+    assert all(r.rate < 0.5 for r in thin if r.posteriors[1] > 0.5) and any(r.rate > 0.9 for r in thin)
     used = spark.createDataFrame([(i, 1.3) for i in range(4000)], "doc_id long, rate double")
     mean = used.agg(F.avg(mixing.copies(F.col("rate"), F.col("doc_id")))).first()[0]
     assert abs(mean - 1.3) < 0.03
 
 
+def test_rates_come_as_near_to_the_targets_as_a_plain_solver(spark):
+    rng = np.random.default_rng(37)
+    p = rng.dirichlet([0.5, 0.06, 0.05], 1500)
+    tokens, goal = rng.integers(1, 400, len(p)), np.array([0.97, 0.02, 0.01])
+    rows = [(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(tokens, p))]
+    described = spark.createDataFrame(rows, "doc_id long, tokens int, posteriors array<double>")
+    fitted = mixing.fit_rates(described, ["good", "poor", "toxic"], dict(zip(["good", "poor", "toxic"], goal))).collect()
+    rates = np.array([r.rate for r in sorted(fitted)])
+    assert rates.min() >= 0 and rates.max() <= 1 and fitted[0].missed == []
+
+    def gaps(r):
+        held = p.T @ (tokens * r)
+        return (held / held.sum() - goal) / goal
+
+    plain = np.ones(len(p))
+    for _ in range(5000):
+        plain = np.clip(plain - 0.002 * (p - goal) @ (gaps(plain) / goal), 0, 1)
+    assert abs(gaps(rates)).max() < max(0.02, 1.1 * abs(gaps(plain)).max())
+    assert tokens @ rates > 0.9 * (tokens @ plain)
+
+
+def test_targets_out_of_reach_are_named_and_odd_tables_have_rates(spark):
+    schema = "doc_id long, tokens int, posteriors array<double>"
+    alike = spark.createDataFrame([(i % 3 or None, 10, [0.9, 0.1]) for i in range(9)], schema)
+    rows = mixing.fit_rates(alike, ["a", "b"], {"a": 0.5, "b": 0.5}).collect()
+    assert len(rows) == 9 and rows[0].missed == ["a", "b"] and all(r.rate > 0.5 for r in rows)
+    assert mixing.fit_rates(alike.limit(0), ["a", "b"], {"a": 1.0}).count() == 0
+    assert {r.rate for r in mixing.fit_rates(alike, ["a", "b"], {}).collect()} == {0.0}
+    empty = alike.withColumns({"tokens": F.lit(0), "posteriors": F.expr("array()").cast("array<double>")})
+    assert {r.rate for r in mixing.fit_rates(empty, [], {"a": 1.0}).collect()} == {1.0}
+
+
 def test_domains_are_predicted_from_labelled_words(spark, docs_of):
     rng = random.Random(31)
     texts = [" ".join([*rng.choices("abcdefgh", k=12), "bad" if i % 2 else "fine"]) for i in range(200)] + [None, ""]

@@ -1,7 +1,8 @@
 """Shards of equal row counts that all match the mixture of sources.
 
 The rows of each source are put in a seeded random order, and each gets its
-fractional rank in it, between 0 and 1. Sorted by fractional rank, sources
+fractional rank in it, between 0 and 1. A seeded offset per source, of less than
+one row, keeps sources with few rows from all standing at the same ranks. Sorted by fractional rank, sources
 interleave in proportion to their sizes, and cutting that order into equal
 pieces gives every shard the mixture of the whole.
 
@@ -69,7 +70,10 @@ def assign_shards(docs: DataFrame, n_shards: int = 8, seed: int = 17, cell_rows:
     cells = max(1, total // cell_rows)
     uniform = F.col("_hash") / F.lit(2.0**64) + 0.5
     ranked = _ranked(rows, ["_source"], F.least(uniform, F.lit(1 - 2.0**-53)), ["_hash", "_tie"], cells, "_rank")
-    placed = ranked.join(sizes, "_source").withColumn("_at", (F.col("_rank") + 0.5) / F.col("_size"))
+    # From 0 up to, but not including, 1.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 2), F.col("_source")), 11) / F.lit(2.0**53)
+    at = F.least((F.col("_rank") + offset) / F.col("_size"), F.lit(1 - 2.0**-53))
+    placed = ranked.join(sizes, "_source").withColumn("_at", at)
     placed = _ranked(placed, [], F.col("_at"), ["_at", "_source"], cells, "_place")
     # Whole-number arithmetic, so a place never lands on the wrong side of a cut.
     cut = placed.withColumn("_shard", F.expr(f"_place * {n_shards}L div {max(total, 1)}L"))

@@ -24,6 +24,13 @@ def test_shards_are_equal_and_match_the_mixture(docs_of):
     assert sharding.assign_shards(docs.limit(5).union(docs.limit(5))).count() == 10
 
 
+def test_sources_of_one_document_spread_over_all_shards(docs_of):
+    sources = [f"s{i}" for i in range(1600)] + ["large"] * 1600
+    rows = sharding.assign_shards(docs_of(["t"] * 3200, sources=sources), 8, cell_rows=100).select("row.source", "shard").collect()
+    small = [sum(r.shard == s and r.source != "large" for r in rows) for s in range(8)]
+    assert sum(small) == 1600 and all(140 < n < 260 for n in small), small
+
+
 def test_rates_bring_domains_to_their_targets(spark):
     rng = random.Random(29)
     rows = []

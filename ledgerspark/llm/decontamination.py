@@ -5,6 +5,11 @@ than the edits it may have, every quote of it holds a piece word for word. The
 hashes of these pieces serve as keys: all quotes within the allowed distance are
 candidates, whatever their edits. Candidates are confirmed by exact edit distance.
 
+Any pieces that don't overlap will do. So where items share a phrase, such as the
+opening of all questions of one kind, their pieces are laid where few other items
+have the same words: a text that holds the phrase then isn't compared with all of
+them. An item that shares more than that with many others keeps even pieces.
+
 Item keys are folded into a filter of fixed size that every task holds; a
 document only moves the surroundings of pieces that pass it.
 """
@@ -19,6 +24,10 @@ from ledgerspark.llm.text_arrays import mix, text_bytes, word_bounds, word_hashe
 FILTER_BITS = 1 << 26
 #: Bytes of text that are searched at once; short texts would cost a call each.
 GROUP_BYTES = 1 << 18
+#: Items that may share a piece, in order of preference.
+SHARED_BY = (4, 64, 1024)
+#: Words of the longest piece that is moved.
+WIDEST = 8
 
 
 def window_keys(words: np.ndarray, width: int) -> np.ndarray:
@@ -37,6 +46,39 @@ def item_pieces(n_words: int, edits: float) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
 
 
+def piece_widths(n_words: int, edits: float) -> range:
+    """Widths of pieces that an item of ``n_words`` may be given, besides even ones."""
+    widest = min(WIDEST, n_words // len(item_pieces(n_words, edits)))
+    return range(min(2, widest), widest + 1)
+
+
+def selective_pieces(words: np.ndarray, edits: float, common: dict[int, int]) -> list[tuple[int, int]]:
+    """Start and width of as many pieces as ``item_pieces`` gives, shared by few items.
+
+    ``common`` has the number of items by key, for windows that more than a few share.
+    """
+    even = item_pieces(len(words), edits)
+    if not common:
+        return even
+
+    def shared(width):
+        return np.array([common.get(k, 1) for k in window_keys(words, width).tolist()])
+
+    of = {width: shared(width) for width in {w for _, w in even} | {*piece_widths(len(words), edits)}}
+    if all(of[width][start] <= SHARED_BY[0] for start, width in even):
+        return even
+    for most in SHARED_BY:
+        for width in reversed(piece_widths(len(words), edits)):
+            found, end = [], 0
+            for start in np.flatnonzero(of[width] <= most).tolist():
+                if start >= end and len(found) < len(even):
+                    found.append((start, width))
+                    end = start + width
+            if len(found) == len(even):
+                return found
+    return even
+
+
 def edit_distance_within(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     """Fewest word edits between ``item`` and any stretch of ``words``, and where that ends."""
     steps = np.arange(len(words) + 1)
@@ -60,21 +102,35 @@ def _item_tables(items: DataFrame, edits: float) -> tuple[DataFrame, DataFrame]:
                 [batch.column("item_id"), pa.array(list(words), pa.list_(pa.int64()))], names=["item_id", "item_words"]
             )
 
+    def windows(batches):
+        for batch in batches:
+            ids, keys = [], [np.zeros(0, np.uint64)]
+            for i, words in zip(batch.column("item_id").to_pylist(), batch.column("item_words")):
+                words = words.values.to_numpy().view(np.uint64)
+                widths = {w for _, w in item_pieces(len(words), edits)} | {*piece_widths(len(words), edits)}
+                keys.append(np.unique(np.concatenate([window_keys(words, w) for w in widths])))
+                ids += [i] * len(keys[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(np.concatenate(keys).view(np.int64))], names=["item_id", "key"])
+
     def index(batches):
         for batch in batches:
             found = []
-            for i, words in zip(batch.column("item_id").to_pylist(), batch.column("item_words")):
+            for i, words, common in zip(batch.column("item_id").to_pylist(), batch.column("item_words"), batch.column("common").to_pylist()):
                 words = words.values.to_numpy().view(np.uint64)
-                for start, width in item_pieces(len(words), edits):
+                common = {c["key"] % 2**64: c["n"] for c in common or []}
+                for start, width in selective_pieces(words, edits, common):
                     found.append((i, width, window_keys(words[start : start + width], width).view(np.int64)[0]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[k] for x in found], t) for k, t in enumerate((pa.int64(), pa.int32(), pa.int64()))],
                 names=["item_id", "width", "key"],
             )
 
-    named = items.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").where("item_id is not null")
+    named = items.selectExpr("cast(item_id as long) item_id", "cast(text as string) text").where("item_id is not null").distinct()
     words = named.mapInArrow(read, "item_id long, item_words array<long>").where(F.size("item_words") > 0)
-    return words, words.mapInArrow(index, "item_id long, width int, key long").distinct()
+    held = words.mapInArrow(windows, "item_id long, key long")
+    often = held.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SHARED_BY[0])
+    common = held.join(often, "key").groupBy("item_id").agg(F.collect_set(F.struct("key", "n")).alias("common"))
+    return words, words.join(common, "item_id", "left").mapInArrow(index, "item_id long, width int, key long").distinct()
 
 
 def _filter_bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +213,10 @@ def find_benchmark_text(docs: DataFrame, items: DataFrame, edits: float = 0.2) -
         for batch in batches:
             far = []
             for item, region in zip(batch.column("item_words"), batch.column("region")):
-                far.append(edit_distance_within(item.values.to_numpy(), region.values.to_numpy())[0])
+                item, region = item.values.to_numpy(), region.values.to_numpy()
+                # Each edit costs one of the item's words at most: without enough of them the rest needn't be compared.
+                lost = len(item) - int(np.isin(item, region).sum())
+                far.append(lost if lost > edits * len(item) else edit_distance_within(item, region)[0])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("item_id"), pa.array(far, pa.int64()),
                  pa.array([len(x.values) for x in batch.column("item_words")], pa.int64())],

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import components, decontamination, near_duplicates, scratch, substrings
 
@@ -127,3 +128,29 @@ def test_every_quote_at_the_allowed_distance_is_found(spark, docs_of):
     rows = decontamination.find_benchmark_text(docs_of(texts), table).collect()
     assert {(r.doc_id, r.item_id) for r in rows} == want and len(rows) == len(want)
     assert all(r.distance <= r.item_words // 5 for r in rows)
+
+
+def test_a_shared_opening_phrase_is_no_key(spark, docs_of):
+    rng = random.Random(41)
+    opening = "which of the following statements about".split()
+    words = lambda n: [f"t{rng.randint(0, 10**6)}" for _ in range(n)]
+    items = [opening + words(rng.randint(8, 30)) for _ in range(300)]
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)] + [(0, " ".join(items[0]))], "item_id long, text string")
+    _, keys = decontamination._item_tables(table, 0.2)
+    assert keys.groupBy("key").count().agg(F.max("count")).first()[0] <= decontamination.SHARED_BY[0]
+    assert keys.groupBy("item_id").count().count() == 300
+    texts = []
+    for item in items:
+        quoted = list(item)
+        for k in rng.sample(range(len(item)), len(item) // 5):
+            quoted[k] = "changed"
+        texts.append(" ".join([*words(10), *quoted, *words(10), *opening, *words(10)]))
+    rows = decontamination.find_benchmark_text(docs_of(texts), table).collect()
+    assert sorted((r.doc_id, r.item_id) for r in rows) == [(i, i) for i in range(300)]
+
+
+def test_items_that_differ_in_few_words_are_all_found(spark, docs_of):
+    items = [f"the capital of the state that borders number {k} in the far north is called" for k in range(20)]
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    rows = decontamination.find_benchmark_text(docs_of(["so " + items[7] + " x"]), table).collect()
+    assert {(r.item_id, r.distance) for r in rows} == {(k, int(k != 7)) for k in range(20)}

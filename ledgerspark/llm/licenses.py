@@ -14,7 +14,7 @@ only the places of shared bigrams are shuffled.
 import math
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.quality import let
@@ -164,9 +164,14 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None, thre
     found = by_pair.withColumn("hits", F.sort_array(by_place)).select(
         "row", "doc_id", "license", F.explode(_stretches(F.col("hits"), F.col("size"), threshold)).alias("m")
     )
+    # Only matches that overlap, directly or by way of others, have to be compared.
+    in_order = Window.partitionBy("row", "doc_id").orderBy("m.start", "m.end")
+    reach = F.max("m.end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    found = found.withColumn("apart", F.coalesce(F.col("m.start") > reach + 1, F.lit(True)).cast("int"))
+    found = found.withColumn("heap", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
     ranked = F.sort_array(F.collect_list(F.struct("m.rank", "m.dice", "license", "m.start", "m.end", "m.line_no")))
     return (
-        found.groupBy("row", "doc_id").agg(ranked.alias("found"))
+        found.groupBy("row", "doc_id", "heap").agg(ranked.alias("found"))
         .select("doc_id", F.explode(_apart(F.col("found"))).alias("m"))
         .select("doc_id", "m.line_no", "m.license", (-F.col("m.dice")).alias("dice"))
     )

@@ -88,9 +88,12 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
+    # Both lists run through the text once: ``reach`` is how far known spans go that start before a candidate's end.
+    known, at, reach = sorted((start, end) for _, start, end in spans), 0, 0
     for m in CANDIDATE.finditer(text):
-        if not any(s < m.end() and m.start() < e for _, s, e in known) and _looks_random(m[0]):
+        while at < len(known) and known[at][0] < m.end():
+            reach, at = max(reach, known[at][1]), at + 1
+        if reach <= m.start() and _looks_random(m[0]):
             spans.append(("entropy", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
@@ -104,7 +107,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``,
     ``spans`` (``kind:start:end``, comma-joined, by start) and ``base_sha256``
-    over the same text of the known forms alone. A null or empty text has none.
+    over the same text of the known forms alone. A null or empty text has none;
+    repeated rows are scanned one by one, and an empty table gives no rows.
     """
 
     def scan(batches):

@@ -187,3 +187,25 @@ def test_entropy_of_a_sliding_window_matches_its_definition():
     windows = [Counter(text[i : i + 20]) for i in range(41)]
     want = max(-sum(n / 20 * math.log2(n / 20) for n in w.values()) for w in windows)
     assert abs(secret_scan.peak_entropy(text) - want) < 1e-9
+
+
+def test_known_secrets_are_not_reported_again_as_random_strings():
+    # All credentials here are made up for the test.
+    rng = random.Random(43)
+    key = lambda n: "".join(rng.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz23456789", k=n))
+    words = [rng.choice([key(30), f"token={key(24)}", f"{rng.getrandbits(96):024x}", "AKIA" + "Q7XW3ZR9" * 2, "word"]) for _ in range(3000)]
+    spans = secret_scan.find_secrets(" ".join(words))
+    base = [s for s in spans if s[0] != "entropy"]
+    free = [s for s in spans if s[0] == "entropy"]
+    ends = sorted((b, a) for _, a, b in base)
+    assert len(base) > 1000 and len(free) > 400
+    covered = {x for b, a in ends for x in range(a, b)}
+    assert not any(x in covered for _, a, b in free for x in range(a, b))
+
+
+def test_many_notices_in_one_text_are_all_found(spark, docs_of):
+    notice = "This program is free software and comes with no warranty of any kind whatsoever"
+    text = "\n".join(x for k in range(400) for x in (notice, f"part {k} of the list goes on here with other words"))
+    found = licenses.find_licenses(docs_of([text, None, ""]), {"free": notice}).collect()
+    assert sorted(r.line_no for r in found) == list(range(1, 800, 2)) and {r.dice for r in found} == {1.0}
+    assert licenses.find_licenses(docs_of([]), {"free": notice}).count() == 0

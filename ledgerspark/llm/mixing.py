@@ -84,14 +84,15 @@ def rate(posteriors: Column, moves: list[list[float]], most: float) -> Column:
 
 
 def fit_rates(
-    described: DataFrame, domains: list[str], weights: dict[str, float], most: float = 1.0, rounds: int = 20
+    described: DataFrame, domains: list[str], weights: dict[str, float], most: float = 1.0, rounds: int = 20, slack: float = 0.0
 ) -> DataFrame:
     """Add ``rate`` and ``missed`` to ``doc_id, tokens, posteriors``.
 
     ``weights`` gives each domain's target share of tokens; domains without one
     get none. ``most`` bounds every rate: at 1 documents are thinned out and never
     repeated, and a domain that is too small stays below its target without
-    holding back the others. ``missed``, the same in every row, names the domains
+    holding back the others. With ``slack``, domains other than the leading one may
+    end that part of their share above or below it, which keeps more documents. ``missed``, the same in every row, names the domains
     that end more than a tenth off their share. Without domains or tokens every
     rate is 1; if no domain has a weight, every rate is 0. Null ids and repeated
     rows get rates like any others.
@@ -126,6 +127,8 @@ def fit_rates(
     lead = wanted.argmax()
     targets = np.minimum(held[lead] * wanted / wanted[lead], most * held)
     targets = targets / targets.sum() if targets.any() else wanted / wanted.sum()
+    targets = np.clip(held / held.sum(), (1 - slack) * targets, (1 + slack) * targets)
+    targets[lead] += 1 - targets.sum()
     scale = 1 / np.maximum(targets, 1 / STEPS**2)
     moves, best = [], (np.inf, [], held / held.sum())
     for _ in range(rounds):

@@ -40,7 +40,7 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labelled = labelled_domains(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     classifier = mixing.DomainClassifier(docs, labelled)
     described = Scratch(spark, "mixing").keep(classifier.posteriors(docs), "posteriors")
-    rates = mixing.fit_rates(described, classifier.domains, DOMAIN_WEIGHTS)
+    rates = mixing.fit_rates(described, classifier.domains, DOMAIN_WEIGHTS, slack=0.08)
     return _without(docs, rates.where(mixing.copies(F.col("rate"), F.col("doc_id")) == 0))
 
 

@@ -14,8 +14,8 @@ from ledgerspark.functions.text import clean_description, normalize_text, parse_
 from ledgerspark.operators.ledger import new_transactions
 from ledgerspark.operators.parsing import (
     SNAPSHOT,
-    dedupe_lines,
     explode_lines,
+    lines_once,
     parse_entries,
     parsed_lines,
 )
@@ -35,14 +35,13 @@ def line_facts(pages: DataFrame) -> DataFrame:
     the checkpoint also cuts the lineage, so a lost executor re-reads the
     facts instead of re-parsing pages.
     """
-    p = parsed_lines(explode_lines(pages))
     valid = ~F.col("rejected")
     is_snap = F.col("kind") == SNAPSHOT
     is_entry = valid & (is_snap | F.col("token").isNotNull())
     amount = F.when(is_snap, F.lit(0).cast(MONEY)).otherwise(parse_money("token"))
     description = F.when(is_snap, F.lit(SNAPSHOT_DESCRIPTION)).otherwise(clean_description("rest"))
     norm = normalize_text(description, spaces_collapsed=True)
-    facts = p.select(
+    columns = [
         *FILE,
         "page_no",
         "line_no",
@@ -50,9 +49,9 @@ def line_facts(pages: DataFrame) -> DataFrame:
         (valid & is_snap).alias("is_snapshot"),
         (~valid).alias("is_reject"),
         F.when(is_entry, transaction_fingerprint("day", norm, amount)).alias("fingerprint"),
-    )
+    ]
     checkpoint_root(pages.sparkSession)
-    return dedupe_lines(facts).checkpoint(eager=True)
+    return lines_once(pages, lambda p: parsed_lines(explode_lines(p)).select(*columns)).checkpoint(eager=True)
 
 
 def _count_if(c):
@@ -119,7 +118,7 @@ def duplicate_collapse_audit(pages: DataFrame, stored: DataFrame) -> DataFrame:
     # The entries feed both the union and the key filter below; write them
     # once so the pages are parsed once.
     checkpoint_root(pages.sparkSession)
-    new = dedupe_lines(parse_entries(pages).select(*cols)).withColumn("prio", F.lit(1)).checkpoint(eager=True)
+    new = lines_once(pages, lambda p: parse_entries(p).select(*cols)).withColumn("prio", F.lit(1)).checkpoint(eager=True)
     # Stored rows are unique per fingerprint, so a stored row joins a group of
     # two or more only when a new entry shares its fingerprint: keep just
     # those before the shuffle. The month follows from the fingerprint's day
@@ -191,14 +190,14 @@ def statement_coverage(pages: DataFrame) -> DataFrame:
     file. Days are counted per account and day first (bounded by the files
     of one day), so no file is compared with every other file.
     """
-    entries = dedupe_lines(parse_entries(pages))
-    file_days = entries.select(*FILE, "day").distinct()
+    entries = lines_once(pages, parse_entries).groupBy(*FILE, "day").agg(F.count(F.lit(1)).alias("entries"))
+    file_days = entries.select(*FILE, "day")
     per_day = file_days.groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("files_on_day"))
     shared = file_days.join(per_day, ["account_id", "day"])
     spans = entries.groupBy(*FILE).agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
     )
     days = shared.groupBy(*FILE).agg(
         F.count(F.lit(1)).alias("days"),
@@ -218,11 +217,12 @@ def statement_lateness(pages: DataFrame, stored: DataFrame) -> DataFrame:
     earlier batches (a running maximum over the account's batches, one row
     per batch); ``late_entries`` counts entries dated before it and
     ``max_days_late`` is how far the oldest entry lies behind it (NULL when
-    nothing was known yet).
+    nothing was known yet). Entries are counted per day first, so that only days
+    are compared.
     """
-    entries = dedupe_lines(parse_entries(pages))
+    entries = lines_once(pages, parse_entries).groupBy(*BATCH, "day").agg(F.count(F.lit(1)).alias("entries"))
     per_batch = entries.groupBy(*BATCH).agg(
-        F.count(F.lit(1)).alias("entries"),
+        F.sum("entries").alias("entries"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
@@ -234,7 +234,7 @@ def statement_lateness(pages: DataFrame, stored: DataFrame) -> DataFrame:
     late = (
         entries.join(known.select(*BATCH, "known_last_day"), BATCH)
         .groupBy(*BATCH)
-        .agg(F.count(F.when(F.col("day") < F.col("known_last_day"), F.lit(1))).alias("late_entries"))
+        .agg(F.sum(F.when(F.col("day") < F.col("known_last_day"), F.col("entries")).otherwise(0)).alias("late_entries"))
     )
     return known.join(late, BATCH).select(
         *BATCH,

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from ledgerspark.operators import parsing
 from ledgerspark.plans import statements
 from tests import brute
 from tests.compare import assert_same_rows
@@ -127,3 +128,16 @@ def test_entry_projections(spark, case):
         df = job(spark, folder)
         assert df.columns == KEY + cols
         assert_same_rows([tuple(r) for r in df.collect()], expected)
+
+
+def test_equal_lines_collapse_only_between_pages_of_one_number(spark):
+    # Made-up pages: a copy, other texts under the same number, and numbers that are missing.
+    first, second = "01/02/2024 PIX ANA -1,00\n02/02/2024 TED 5,00", "01/02/2024 PIX  ANA -1,00\n02/02/2024 TED 6,00"
+    rows = [("a", 1, "f", 1, first), ("a", 1, "f", 1, first), ("a", 1, "f", 1, second), ("a", 1, "f", 2, first),
+            ("b", None, "f", None, first), ("b", None, "f", None, first), ("b", 1, None, 1, second), ("c", 1, "f", 1, None)]
+    pages = spark.createDataFrame(rows, "account_id string, batch_seq long, source_file string, page_no int, text string")
+    once, copied = parsing.split_copies(pages)
+    assert (once.count(), copied.count()) == (3, 5)
+    every_row = [tuple(r) for r in parsing.parse_entries(pages).drop("kind").collect()]
+    assert_same_rows([tuple(r) for r in parsing.ingest_statements(pages).collect()], list(set(every_row)))
+    assert len(every_row) == 14 and len(set(every_row)) == 9

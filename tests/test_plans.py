@@ -82,3 +82,15 @@ def test_arrival_merges_pre_aggregate_before_the_shuffle(spark, data_dir):
         lines = _plan(df).splitlines()
         exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
         assert any("partial_" in line for line in lines[exchange + 1:]), name
+
+
+#: Jobs that compare lines only where a page was delivered more than once.
+COMPARED_BY_PAGE = [
+    "statement_lateness",
+]
+
+
+@pytest.mark.parametrize("name", COMPARED_BY_PAGE)
+def test_copies_are_found_without_moving_lines(spark, data_dir, name):
+    plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "line_no" in line]

@@ -217,10 +217,11 @@ def statement_lateness(pages: DataFrame, stored: DataFrame) -> DataFrame:
     earlier batches (a running maximum over the account's batches, one row
     per batch); ``late_entries`` counts entries dated before it and
     ``max_days_late`` is how far the oldest entry lies behind it (NULL when
-    nothing was known yet). Entries are counted per day first, so that only days
-    are compared.
+    nothing was known yet). Entries are counted per day first, written once to the
+    shared checkpoint folder, so that pages are parsed once and only days are compared.
     """
-    entries = lines_once(pages, parse_entries).groupBy(*BATCH, "day").agg(F.count(F.lit(1)).alias("entries"))
+    checkpoint_root(pages.sparkSession)
+    entries = lines_once(pages, parse_entries).groupBy(*BATCH, "day").agg(F.count(F.lit(1)).alias("entries")).checkpoint(eager=True)
     per_batch = entries.groupBy(*BATCH).agg(
         F.sum("entries").alias("entries"),
         F.min("day").alias("first_day"),

@@ -191,22 +191,16 @@ def statement_coverage(pages: DataFrame) -> DataFrame:
     of one day), so no file is compared with every other file.
     """
     entries = lines_once(pages, parse_entries).groupBy(*FILE, "day").agg(F.count(F.lit(1)).alias("entries"))
-    file_days = entries.select(*FILE, "day")
-    per_day = file_days.groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("files_on_day"))
-    shared = file_days.join(per_day, ["account_id", "day"])
-    spans = entries.groupBy(*FILE).agg(
+    files_on_day = F.count(F.lit(1)).over(Window.partitionBy("account_id", "day"))
+    days = entries.withColumn("files_on_day", files_on_day).dropna(subset=FILE)
+    spans = days.groupBy(*FILE).agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.sum("entries").alias("entries"),
-    )
-    days = shared.groupBy(*FILE).agg(
         F.count(F.lit(1)).alias("days"),
         F.count(F.when(F.col("files_on_day") > 1, F.lit(1))).alias("shared_days"),
     )
-    return spans.join(days, FILE).select(
-        *FILE, "first_day", "last_day", "entries", "days", "shared_days",
-        (F.col("shared_days") == F.col("days")).alias("fully_shared"),
-    )
+    return spans.withColumn("fully_shared", F.col("shared_days") == F.col("days"))
 
 
 def statement_lateness(pages: DataFrame, stored: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ def test_arrival_merges_pre_aggregate_before_the_shuffle(spark, data_dir):
 #: Jobs that compare lines only where a page was delivered more than once.
 COMPARED_BY_PAGE = [
     "statement_lateness",
+    "statement_coverage",
 ]
 
 

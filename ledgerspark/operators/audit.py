@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.patterns import SNAPSHOT_DESCRIPTION
 from ledgerspark.functions.text import clean_description, normalize_text, parse_money, transaction_fingerprint
-from ledgerspark.operators.ledger import new_transactions
 from ledgerspark.operators.parsing import (
     SNAPSHOT,
     explode_lines,
@@ -165,9 +164,11 @@ def replay_ingest_batches(pages: DataFrame, stored: DataFrame) -> DataFrame:
     account (one row per batch) on top of the stored row count.
     """
     batches = pages.select(*BATCH).distinct()
-    appended = (
-        new_transactions(stored, parse_entries(pages)).groupBy(*BATCH).agg(F.count(F.lit(1)).alias("appended"))
-    )
+    # A batch without a number comes first, as in any other order of arrivals.
+    first = F.when(F.count_if(F.col("batch_seq").isNull()) == 0, F.min("batch_seq")).alias("batch_seq")
+    firsts = parse_entries(pages).groupBy("account_id", "fingerprint").agg(first)
+    fresh = firsts.join(stored.select("account_id", "fingerprint"), ["account_id", "fingerprint"], "left_anti")
+    appended = fresh.groupBy(*BATCH).agg(F.count(F.lit(1)).alias("appended"))
     stored_rows = stored.groupBy("account_id").agg(F.count(F.lit(1)).alias("stored_rows"))
     steps = batches.join(appended, BATCH, "left").withColumn("appended", F.coalesce("appended", F.lit(0)).cast("long"))
     w = Window.partitionBy("account_id").orderBy("batch_seq").rowsBetween(Window.unboundedPreceding, 0)

@@ -132,6 +132,8 @@ def duplicate_collapse_audit(pages: DataFrame, stored: DataFrame) -> DataFrame:
     kept = F.min(F.struct("prio", "batch_seq", "source_file", "page_no", "line_no")).alias("kept")
     grouped = (
         new.unionByName(old)
+        # Counting distinct files would otherwise move all rows twice.
+        .repartition("account_id", "fingerprint")
         .groupBy("account_id", "fingerprint")
         .agg(
             F.count(F.lit(1)).alias("lines"),

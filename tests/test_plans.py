@@ -89,6 +89,7 @@ COMPARED_BY_PAGE = [
     "statement_lateness",
     "ingest_statements",
     "statement_coverage",
+    "normalize_text",
 ]
 
 

@@ -91,6 +91,7 @@ COMPARED_BY_PAGE = [
     "statement_coverage",
     "normalize_text",
     "transaction_fingerprint",
+    "classify_category",
 ]
 
 

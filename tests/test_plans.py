@@ -92,6 +92,7 @@ COMPARED_BY_PAGE = [
     "normalize_text",
     "transaction_fingerprint",
     "classify_category",
+    "classify_direction",
 ]
 
 

@@ -94,6 +94,7 @@ COMPARED_BY_PAGE = [
     "classify_category",
     "classify_direction",
     "clean_description",
+    "last_money_token",
 ]
 
 

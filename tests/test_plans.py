@@ -95,6 +95,7 @@ COMPARED_BY_PAGE = [
     "classify_direction",
     "clean_description",
     "last_money_token",
+    "parse_amount",
 ]
 
 

@@ -7,7 +7,9 @@ import os
 
 import pytest
 
+from ledgerspark.operators import parsing
 from ledgerspark.plans import investments, ledger, reports, statements
+from ledgerspark.sources.tables import read_table
 
 JOBS = {
     name: getattr(module, name)
@@ -104,3 +106,13 @@ COMPARED_BY_PAGE = [
 def test_copies_are_found_without_moving_lines(spark, data_dir, name):
     plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
     assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "line_no" in line]
+
+
+#: Jobs over the lines of pages, which read pages where they lie.
+UNSORTED = ["normalize_text"]
+
+
+@pytest.mark.parametrize("name", UNSORTED)
+def test_lines_are_read_without_sorting_pages(spark, data_dir, name):
+    plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
+    assert "Window" not in plan and "Sort" not in plan

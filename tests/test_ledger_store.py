@@ -177,3 +177,13 @@ def test_the_same_rules_change_nothing(spark, data_dir):
     given = ledger_jobs.reclassify_ledger(spark, folder, [("resgate", "resgate_investimento"), ("Aplicação", "aplicacao_investimento")])
     assert given.count() == 0
     assert ledger_jobs.reclassify_ledger(spark, folder, []).where("category is not null or old_category is null").count() == 0
+
+
+def test_a_ledger_fed_in_order_is_read_without_grouping(spark):
+    root, plan = scratch_path(spark, "in-order"), lambda: store.read_transactions(spark, root)._jdf.queryExecution().executedPlan().toString()
+    for batch in (2, 3):
+        store.ingest_into_ledger(spark, root, pages_of(spark, ("A", batch, f"02/01/2024 PIX LOJA -10,00\n0{batch}/02/2024 TED 1,00")))
+        assert "Aggregate" not in plan()
+    assert sorted((r.day.month, r.batch_seq) for r in store.read_transactions(spark, root).collect()) == [(1, 2), (2, 2), (2, 3)]
+    store.ingest_into_ledger(spark, root, pages_of(spark, ("A", 1, "02/01/2024 PIX LOJA -10,00")))
+    assert sorted((r.day.month, r.batch_seq) for r in store.read_transactions(spark, root).collect()) == [(1, 1), (2, 2), (2, 3)]

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from ledgerspark.operators import parsing
+from ledgerspark.operators import ledger as ledger_ops, parsing
 from ledgerspark.plans import investments, ledger, reports, statements
 from ledgerspark.sources.tables import read_table
 
@@ -122,3 +122,11 @@ UNSORTED = ["normalize_text", "transaction_fingerprint", "classify_category", "c
 def test_lines_are_read_without_sorting_pages(spark, data_dir, name):
     plan = _plan(JOBS[name](spark, os.path.join(data_dir, "sf0.001")))
     assert "Window" not in plan and "Sort" not in plan
+
+
+def test_a_merge_moves_lines_once(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    stored = read_table(spark, folder, "ledger_transactions")
+    parsed = parsing.parsed_lines(parsing.explode_lines(read_table(spark, folder, "statement_pages")))
+    plan = _plan(ledger_ops.unseen_transactions(stored, stored.limit(0), parsed))
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan and "Join" not in plan

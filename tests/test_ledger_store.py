@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.operators import ledger as ops
-from ledgerspark.operators import periods
+from ledgerspark.operators import parsing, periods
 from ledgerspark.plans import ledger as ledger_jobs
 from ledgerspark.plans import statements
 from ledgerspark.schemas import REPORT_REQUESTS, STATEMENT_PAGES
@@ -187,3 +187,17 @@ def test_a_ledger_fed_in_order_is_read_without_grouping(spark):
     assert sorted((r.day.month, r.batch_seq) for r in store.read_transactions(spark, root).collect()) == [(1, 2), (2, 2), (2, 3)]
     store.ingest_into_ledger(spark, root, pages_of(spark, ("A", 1, "02/01/2024 PIX LOJA -10,00")))
     assert sorted((r.day.month, r.batch_seq) for r in store.read_transactions(spark, root).collect()) == [(1, 1), (2, 2), (2, 3)]
+
+
+def test_transactions_are_laid_out_without_moving_their_fingerprints(spark):
+    """Made-up lines; one of the stored fingerprints says something else than its row."""
+    text = "02/01/2024 PIX LOJA -10,00\n03/02/2024 PIX BAR 20,00\n04/02/2024 SALDO DO DIA 90,00"
+    rows = parsing.parse_entries(spark.createDataFrame([("A", 1, "a.txt", 1, text)], STATEMENT_PAGES)).drop("kind")
+    rows = rows.withColumn("month", F.trunc("day", "month"))
+    rows = rows.withColumn("fingerprint", F.when(F.col("line_no") == 2, "given").otherwise(F.col("fingerprint")))
+    root = scratch_path(spark, "laid-out")
+    store.seed_ledger(spark, root, rows)
+    assert sorted(store.read_transactions(spark, root).collect()) == sorted(rows.collect())
+    plan = store._moved_transactions(rows, "month")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "sha1" in above and "AS follows" in below
